@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -250,15 +251,15 @@ def cross_validate_classifier(spark: SparkSession, folder: str, k: int = 10,
     deviation, rounded to 4 places."""
     m = _matrices(spark, folder, shift=None)
     data = _folded_train(m, k).cache()
-    parts = []
-    for f in range(k):
+
+    def fold_metrics(f):
         model = md.random_forest(100).fit(data.where(F.col("fold") != f))
-        pred = model.transform(data.where(F.col("fold") == f)).select(
-            "label", F.col("prediction"))
-        parts.append(ev.metrics_long(pred, "label").withColumn("fold", F.lit(f)))
-    per_fold = parts[0]
-    for p in parts[1:]:
-        per_fold = per_fold.unionByName(p)
+        pred = model.transform(data.where(F.col("fold") == f)).select("label", "prediction")
+        return [(f, r["metric"], r["value"]) for r in ev.metrics_long(pred, "label").collect()]
+
+    with ThreadPoolExecutor(8) as pool:
+        rows = [r for part in pool.map(fold_metrics, range(k)) for r in part]
+    per_fold = spark.createDataFrame(rows, "fold int, metric string, value double")
     target = out or work_path(spark, "cv_metrics")
     per_fold.write.mode("overwrite").parquet(target)
     written = spark.read.parquet(target)

@@ -167,3 +167,20 @@ def test_score_test_products_is_stable(spark, sf0001, tmp_path):
     assert a == b
     n = spark.read.parquet(os.path.join(sf0001, "products.parquet")).where("awesomeness IS NULL").count()
     assert len(a) == n
+
+
+def test_elimination_path_fits_each_subset_once_and_keeps_the_signal(spark):
+    from reviewlens.ml import selection as se
+    rng = np.random.default_rng(3)
+    X = rng.normal(size=(120, 4))
+    y = (X[:, 2] > 0).astype(float)
+    df = _frame(spark, X, y, prefix="e").cache()
+    path = se.elimination_path(df, 4, C=0.5)
+    subsets = [s for s, _, _ in path]
+    assert [len(s) for s in subsets] == [4, 3, 2, 1]
+    assert subsets[-1] == [2]
+    assert all(set(b) < set(a) for a, b in zip(subsets, subsets[1:]))
+    assert se.elimination_order(df, 4, C=0.5) == subsets
+    for subset, sl, model in path:
+        assert model.numFeatures == len(subset)
+        assert sl.transform(df).count() == 120

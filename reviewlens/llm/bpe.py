@@ -13,10 +13,13 @@ travels with the task, so executors need no copy of the file.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ CONTROL_SEPARATORS = regex.compile("[\x1c-\x1f]")
 NEVER = np.iinfo(np.int64).max
 #: Words kept per task before the memory is emptied, and characters per inner batch.
 CACHED_WORDS = 1_000_000
+#: Words up to these lengths are merged together, longer ones alone.
+MERGE_WIDTHS = (10, 16, 32)
 BATCH_CHARS = 4_000_000
 
 
@@ -68,7 +73,8 @@ class WordBpe:
         specials = "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True))
         self.special_pattern = regex.compile(f"({specials})") if specials else None
         self.word_pattern = regex.compile(
-            rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
+            rf"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
+        self._load_trie()
         self._load_merges(model["merges"], size)
         self._forget_words()
         self.checked_pairs = np.zeros(0, np.int64)
@@ -82,7 +88,9 @@ class WordBpe:
         self.size = size
         keys = left * size + right
         self.rank_of = dict(zip(keys.tolist(), range(len(keys))))
-        self.made = made.tolist()
+        self.made, self.made_ids = made.tolist(), made
+        self.byte_ids = np.array([self.ids[x] for x in self.symbols], np.int64)
+        self.final_byte_ids = np.array([self.ids[x + self.suffix] for x in self.symbols], np.int64)
         order = np.argsort(keys)
         self.merge_keys, self.merge_ranks = keys[order], order.astype(np.int64)
         self.right_edges = self._edges(made, right, size)
@@ -144,84 +152,193 @@ class WordBpe:
             self.checked_fits = np.concatenate([self.checked_fits, result[~known]])[order]
         return result[back]
 
-    def _propose(self, word: str) -> list[int]:
-        """Greedy longest match over the word's byte symbols."""
-        symbols = [self.symbols[x] for x in word.encode("utf-8", "replace")]
-        symbols[-1] += self.suffix
-        text, out, at, ids = "".join(symbols), [], 0, self.ids
-        while at < len(text):
-            end = min(len(text), at + self.longest)
-            while text[at:end] not in ids:
-                end -= 1
-            out.append(ids[text[at:end]])
-            at = end
-        return out
+    def _load_trie(self) -> None:
+        """Token strings as a byte trie; only nodes with children have a row of 256 links."""
+        byte_of = {s: b for b, s in enumerate(self.symbols)}
+        links: list[dict[int, int]] = [{}]
+        inner, final = [-1], [-1]
+        for token, i in self.ids.items():
+            ends = token.endswith(self.suffix) and token != self.suffix
+            node = 0
+            for symbol in token.removesuffix(self.suffix) if ends else token:
+                node = links[node].setdefault(byte_of[symbol], len(links))
+                if node == len(links):
+                    links.append({})
+                    inner.append(-1)
+                    final.append(-1)
+            (final if ends else inner)[node] = i
+        self.inner, self.final = np.array(inner, np.int32), np.array(final, np.int32)
+        self.row = np.zeros(len(links), np.int32)
+        parents = [n for n, x in enumerate(links) if x]
+        self.row[parents] = np.arange(1, len(parents) + 1)  # row 0 leads nowhere
+        self.links = np.zeros((len(parents) + 1, 256), np.int32)
+        for r, n in enumerate(parents, 1):
+            self.links[r, list(links[n])] = list(links[n].values())
+        self.links = self.links.ravel()
+
+    def _propose(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy longest match over the bytes of all words at once: flat tokens and tokens per word.
+
+        The last byte of a word only matches as a word end, so a token that
+        reaches it must be one that carries the suffix.
+        """
+        data = np.frombuffer("\n".join(words).encode("utf-8", "replace") + b"\n", np.uint8)
+        ends = np.flatnonzero(data == 10)
+        start = np.concatenate([[0], ends[:-1] + 1])
+        open_words = np.arange(len(words))
+        owners, found = [], []
+        while len(open_words):
+            end = ends[open_words]
+            token, reach = np.full(len(open_words), -1, np.int32), start.copy()
+            at, live, node = start.copy(), np.arange(len(open_words)), np.zeros(len(open_words), np.int32)
+            while len(live):
+                node = self.links[self.row[node] * 256 + data[at]]
+                at = at + 1
+                last = at == end[live]
+                hit = np.where(last, self.final[node], self.inner[node])
+                good = (hit >= 0) & (node > 0)
+                token[live[good]], reach[live[good]] = hit[good], at[good]
+                on = (node > 0) & ~last
+                live, node, at = live[on], node[on], at[on]
+            owners.append(open_words)
+            found.append(token)
+            more = reach < end
+            open_words, start = open_words[more], reach[more]
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        return np.concatenate(found)[order].astype(np.int64), np.bincount(owner, minlength=len(words))
 
     def merge(self, word: str) -> list[int]:
         """The exact encoding: always the earliest merge rule, leftmost first."""
         symbols = [self.symbols[x] for x in word.encode("utf-8", "replace")]
         symbols[-1] += self.suffix
-        parts = [self.ids[s] for s in symbols]
-        while len(parts) > 1:
-            ranks = [self.rank_of.get(a * self.size + b, NEVER) for a, b in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == NEVER:
-                break
-            merged, i = [], 0
-            while i < len(parts):
-                if i < len(ranks) and ranks[i] == best:
-                    merged.append(self.made[best])
-                    i += 2
-                else:
-                    merged.append(parts[i])
-                    i += 1
-            parts = merged
-        return parts
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word: proposed, verified, and merged only where a border fails."""
-        proposed = [self._propose(w) for w in words]
-        flat = np.fromiter((t for p in proposed for t in p), np.int64)
-        owner = np.repeat(np.arange(len(words)), [len(p) for p in proposed])
+        parts: list[int] = [self.ids[s] for s in symbols]
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        rank_of, size, made = self.rank_of, self.size, self.made
+        heap = [(r, i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
+                if (r := rank_of.get(a * size + b)) is not None]
+        heapq.heapify(heap)
+        while heap:
+            rank, i = heapq.heappop(heap)
+            j = after[i]
+            if parts[i] < 0 or j >= len(parts) or rank_of.get(parts[i] * size + parts[j]) != rank:
+                continue
+            parts[i], parts[j], after[i] = made[rank], -1, after[j]
+            if after[i] < len(parts):
+                before[after[i]] = i
+                if (r := rank_of.get(parts[i] * size + parts[after[i]])) is not None:
+                    heapq.heappush(heap, (r, i))
+            if before[i] >= 0 and (r := rank_of.get(parts[before[i]] * size + parts[i])) is not None:
+                heapq.heappush(heap, (r, before[i]))
+        return [p for p in parts if p >= 0]
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the merge rule for each pair of neighbours, NEVER without a rule or a neighbour."""
+        key = left * self.size + right
+        where = np.minimum(np.searchsorted(self.merge_keys, key), len(self.merge_keys) - 1)
+        return np.where((self.merge_keys[where] == key) & (right >= 0), self.merge_ranks[where], NEVER)
+
+    def merge_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Exact encodings of short words, one merge a word in each step: flat tokens and tokens per word."""
+        data = np.frombuffer("\n".join(words).encode("utf-8", "replace") + b"\n", np.uint8)
+        ends = np.flatnonzero(data == 10)
+        lengths = np.diff(ends, prepend=-1) - 1
+        width = int(lengths.max()) + 1
+        parts = np.full((len(words), width), -1, np.int64)
+        inside = np.arange(width) < lengths[:, None]
+        parts[inside] = self.byte_ids[data[data != 10]]
+        parts[np.arange(len(words)), lengths - 1] = self.final_byte_ids[data[ends - 1]]
+        ranks = np.full_like(parts, NEVER)
+        ranks[:, :-1] = self._ranks(parts[:, :-1], parts[:, 1:])
+        rows, columns, out = np.arange(len(words)), np.arange(width), parts.copy()
+        while len(rows):
+            at = ranks.argmin(axis=1)
+            line = np.arange(len(rows))
+            best = ranks[line, at]
+            more = best < NEVER
+            out[rows[~more]] = parts[~more]
+            rows, parts, ranks, at, best = rows[more], parts[more], ranks[more], at[more], best[more]
+            line = np.arange(len(rows))
+            moved = np.minimum(columns + (columns > at[:, None]), width - 1)  # closes the gap
+            parts, ranks = np.take_along_axis(parts, moved, 1), np.take_along_axis(ranks, moved, 1)
+            parts[line, at] = self.made_ids[best]
+            ranks[line, at] = self._ranks(parts[line, at], parts[line, np.minimum(at + 1, width - 1)])
+            left = np.flatnonzero(at > 0)
+            ranks[left, at[left] - 1] = self._ranks(parts[left, at[left] - 1], parts[left, at[left]])
+        return out[out >= 0], (out >= 0).sum(axis=1)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Flat token ids and tokens per word: proposed, verified, and merged only where a border fails."""
+        flat, counts = self._propose(words)
+        owner = np.repeat(np.arange(len(words)), counts)
         bad = np.zeros(len(words), bool)
         bad[owner[~self.sound[flat]]] = True
-        inner = np.flatnonzero(owner[1:] == owner[:-1]) if len(flat) > 1 else np.zeros(0, np.int64)
+        inner = np.flatnonzero(owner[1:] == owner[:-1])
         if len(inner):
             bad[owner[inner[~self.fits(flat[inner], flat[inner + 1])]]] = True
-        for i in np.flatnonzero(bad):
-            proposed[i] = self.merge(words[i])
-        return proposed
+        failed = np.flatnonzero(bad)
+        if len(failed):
+            size = np.array([len(words[i]) for i in failed.tolist()])
+            keep = ~bad[owner]
+            owners, tokens = [owner[keep]], [flat[keep]]
+            for low, high in zip((0, *MERGE_WIDTHS), MERGE_WIDTHS):
+                if len(some := failed[(size > low) & (size <= high)]):
+                    exact, lengths = self.merge_all([words[i] for i in some.tolist()])
+                    owners.append(np.repeat(some, lengths))
+                    tokens.append(exact)
+            for i in failed[size > MERGE_WIDTHS[-1]].tolist():
+                tokens.append(np.array(self.merge(words[i]), np.int64))
+                owners.append(np.full(len(tokens[-1]), i))
+            owner, flat = np.concatenate(owners), np.concatenate(tokens)
+            order = np.argsort(owner, kind="stable")
+            flat, counts = flat[order], np.bincount(owner, minlength=len(words))
+        return flat, counts
 
     def _forget_words(self) -> None:
         self.codes: dict[str, int] = {}
-        self.store = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.store: list[np.ndarray] = []
+        self.starts: list[np.ndarray] = []
+        self.stored = 0
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new white-space separated chunks and keep their ids."""
-        split = [self.word_pattern.findall(_lower(unicodedata.normalize("NFC", c))) for c in chunks]
-        words = dict.fromkeys(w for ws in split for w in ws)
-        ids = dict(zip(words, self.encode_words(list(words)))) if words else {}
-        encoded = [[t for w in ws for t in ids[w]] for ws in split]
-        first = len(self.codes)
-        self.codes.update(zip(chunks, range(first, first + len(chunks))))
-        self.store = np.concatenate([self.store, np.fromiter((t for e in encoded for t in e), np.uint32)])
-        ends = self.starts[-1] + np.cumsum([len(e) for e in encoded])
-        self.starts = np.concatenate([self.starts, ends.astype(np.int64)])
+        joined = "\n".join(chunks)
+        if not joined.isascii():
+            joined = unicodedata.normalize("NFC", joined)
+        words = self.word_pattern.findall(_lower(joined) + "\n")
+        known: dict[str, int] = {"\n": 0}
+        codes = np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words))
+        del known["\n"]
+        if known:
+            flat, counts = self.encode_words(list(known))
+        else:
+            flat, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        counts = np.concatenate([[0], counts])
+        tokens, lengths = _gather(flat, np.cumsum(counts) - counts, counts, codes)
+        ends = np.cumsum(lengths)[codes == 0]
+        self.codes.update(zip(chunks, range(len(self.codes), len(self.codes) + len(chunks))))
+        self.store.append(tokens.astype(np.uint32))
+        self.starts.append(self.stored + np.concatenate([[0], ends[:-1]]))
+        self.stored += len(tokens)
 
     def _plain(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of texts that hold no special token."""
-        chunks = [self._chunks(t) for t in texts]
+        split = [self._chunks(t) for t in texts]
+        counts = [len(c) for c in split]
+        chunks = [c for cs in split for c in cs]
         if len(self.codes) > CACHED_WORDS:
             self._forget_words()
-        fresh = [c for c in dict.fromkeys(c for cs in chunks for c in cs) if c not in self.codes]
+        fresh = list(set(chunks) - self.codes.keys())
         if fresh:
             self._learn(fresh)
-        counts = [len(c) for c in chunks]
-        codes = np.fromiter((self.codes[c] for cs in chunks for c in cs), np.int64, sum(counts))
-        start, length = self.starts[codes], self.starts[codes + 1] - self.starts[codes]
-        ends = np.concatenate([[0], np.cumsum(length)])
-        flat = self.store[np.arange(ends[-1]) + np.repeat(start - ends[:-1], length)]
+        if not chunks:
+            return [np.zeros(0, np.uint32) for _ in texts]
+        codes = np.array(itemgetter(*chunks, chunks[0])(self.codes)[:-1], np.int64)
+        self.store, self.starts = [np.concatenate(self.store)], [np.concatenate(self.starts)]
+        starts = self.starts[0]
+        lengths = np.diff(starts, append=self.stored)
+        flat, each = _gather(self.store[0], starts, lengths, codes)
+        ends = np.concatenate([[0], np.cumsum(each)])
         bounds = ends[np.concatenate([[0], np.cumsum(counts)])]
         return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
@@ -249,6 +366,14 @@ class WordBpe:
         return " ".join([tokens[i] for i in ids.tolist()])
 
 
+def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+            codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of ``flat`` that ``codes`` name, one after the other, and the length of each."""
+    each = lengths[codes]
+    ends = np.cumsum(each)
+    return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[codes] - ends + each, each)], each
+
+
 def _lower(text: str) -> str:
     """Lower case letter by letter: a sigma that ends a word gets no form of its own."""
     return "".join(c.lower() for c in text) if "Σ" in text else text.lower()
@@ -267,7 +392,13 @@ def in_batches(texts: Iterable[str | None], limit: int = BATCH_CHARS) -> Iterato
         yield batch
 
 
-def _spec(vocabulary: str) -> str:
+@lru_cache(maxsize=2)
+def shared(spec: str) -> WordBpe:
+    """One encoder for all tasks that a Python worker runs, so they also share its learned words."""
+    return WordBpe(spec)
+
+
+def read_vocabulary(vocabulary: str) -> str:
     with open(vocabulary, encoding="utf-8") as f:
         return f.read()
 
@@ -278,10 +409,10 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
     Null and empty texts give no ids. Rows with a null or repeated key are
     encoded like any other. Other columns are left out, so their names don't matter.
     """
-    spec = _spec(vocabulary)
+    spec = read_vocabulary(vocabulary)
 
     def run(batches):
-        bpe = WordBpe(spec)
+        bpe = shared(spec)
         for batch in batches:
             done = 0
             for texts in in_batches(x.as_py() for x in batch.column(1)):
@@ -300,10 +431,10 @@ def decode(encoded: DataFrame, vocabulary: str, key: str = "doc_id") -> DataFram
 
     Null or empty ids give an empty text.
     """
-    spec = _spec(vocabulary)
+    spec = read_vocabulary(vocabulary)
 
     def run(batches):
-        bpe = WordBpe(spec)
+        bpe = shared(spec)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, packing, quality, secret_scan
+from reviewlens.llm import bpe, packing, page_text, quality, secret_scan
 
 FOLDS = 5
 
@@ -52,3 +52,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secret_scan.find_secrets(read(spark, folder, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex",
                         F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored web page and its length."""
+    found = page_text.main_text(read(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, packing, page_text, quality, secret_scan
+from reviewlens.llm import bpe, packing, page_text, quality, secret_scan, suffix_dedup
 
 FOLDS = 5
 
@@ -37,7 +37,7 @@ def learnt_quality(spark: SparkSession, folder: str) -> quality.QualityModel:
     """The quality model of a folder: word vectors from all documents, labels from four fifths of them."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    return quality.fit(docs, docs.where(~held_out()).join(labels, "doc_id"))
+    return quality.fit(docs, labels.where(~held_out()))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +58,9 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every stored web page and its length."""
     found = page_text.main_text(read(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier one already holds, and a digest of the rest."""
+    found = suffix_dedup.remove_repeats(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, packing, page_text, quality, secret_scan, suffix_dedup
+from reviewlens.llm import bpe, ngram_join, packing, page_text, quality, secret_scan, suffix_dedup
 
 FOLDS = 5
 
@@ -64,3 +64,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document an earlier one already holds, and a digest of the rest."""
     found = suffix_dedup.remove_repeats(read(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to: three-word shingles, 90 of 100 in common."""
+    return ngram_join.near_duplicates(read(spark, folder, "documents"), words=3, percent=90)

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm import grams
+from reviewlens.llm.grams import runs_of
 from reviewlens.llm.words import mix, text_bytes
 
 LENGTH = 50
@@ -80,8 +82,8 @@ class Batch:
         self.farthest, self.nearest = self.anchor - first, self.anchor - last
         self.doc = ids[np.searchsorted(self.bounds, first, "right") - 1] if len(first) else np.zeros(0, np.int64)
         code = mix(codes[self.anchor])
-        self.bucket = ((code >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-        self.gram = (self.bucket.astype(np.uint64) << np.uint64(32)) | (code & np.uint64(0xFFFFFFFF))
+        self.gram = grams.gram_numbers(code, buckets)
+        self.bucket = grams.buckets_of(self.gram)
         self.padded = padded
 
     def keep(self, chosen: np.ndarray) -> None:
@@ -108,12 +110,6 @@ class Batch:
         return rows[place][order], moved[back], self.bucket[place][order]
 
 
-def _rows_by_bucket(bucket: np.ndarray) -> list[tuple[int, int, int]]:
-    """Bucket, start and end of each run of equal buckets."""
-    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    return list(zip(bucket[starts].tolist(), starts.tolist(), np.append(starts[1:], len(bucket)).tolist()))
-
-
 def front_code(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Common-prefix length with the row before, and the bytes after that prefix, all rows joined."""
     differs = np.ones(rows.shape, bool)
@@ -236,43 +232,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def report(table: pa.Table) -> pa.Table:
         batch = load(table)
-        order = np.argsort(batch.gram)
-        gram, doc = batch.gram[order], batch.doc[order]
-        starts = np.flatnonzero(np.diff(gram, prepend=~gram[:1]))
-        gram = gram[starts]
-        several = np.zeros(0, bool)
-        if len(starts):
-            several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
-        parts = _rows_by_bucket((gram >> np.uint64(32)).astype(np.int64))
-        low = gram.astype("<u4")
-        return pa.table({
-            "bucket": pa.array([b for b, _, _ in parts], pa.int64()),
-            "batch": pa.array([table.column("batch")[0].as_py()] * len(parts), pa.int64()),
-            "grams": pa.array([low[i:j].tobytes() for _, i, j in parts], pa.binary()),
-            "marks": pa.array([np.packbits(several[i:j]).tobytes() for _, i, j in parts], pa.binary())})
-
-    def answer(table: pa.Table) -> pa.Table:
-        grams = [np.frombuffer(x.as_py(), "<u4") for x in table.column("grams")]
-        marks = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8))[:len(g)] for x, g in zip(table.column("marks"), grams)]
-        flat, several = np.concatenate(grams), np.concatenate(marks).astype(bool)
-        order = np.argsort(flat)
-        starts = np.flatnonzero(np.diff(flat[order].astype(np.int64), prepend=-1))
-        number = np.diff(starts, append=len(flat))
-        found = np.empty(len(flat), bool)
-        found[order] = np.repeat((number > 1) | np.logical_or.reduceat(several[order], starts), number)
-        cuts = np.cumsum([len(g) for g in grams])[:-1]
-        return pa.table({"batch": table.column("batch"), "bucket": table.column("bucket"), "marks": pa.array(
-            [np.packbits(x).tobytes() for x in np.split(found, cuts)], pa.binary())})
+        return grams.report(table.column("batch")[0].as_py(), batch.gram, batch.doc)
 
     def marked(table: pa.Table, answers: pa.Table) -> Batch:
         """The batch with only those anchors that another document has, too."""
         batch = load(table)
-        gram = np.unique(batch.gram)
-        marks = dict(zip(answers.column("bucket").to_pylist(), answers.column("marks").to_pylist()))
-        found = [np.unpackbits(np.frombuffer(marks[b], np.uint8))[:j - i]
-                 for b, i, j in _rows_by_bucket((gram >> np.uint64(32)).astype(np.int64))]
-        if found:
-            batch.keep(np.concatenate(found).astype(bool)[np.searchsorted(gram, batch.gram)])
+        batch.keep(grams.is_shared(batch.gram, answers))
         return batch
 
     def send(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -282,7 +247,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             suffixes, row, bucket = batch.suffixes()
             least = np.full(len(suffixes), np.iinfo(np.int64).max)
             np.minimum.at(least, row, batch.doc)
-            for b, i, j in _rows_by_bucket(bucket):
+            for b, i, j in runs_of(bucket):
                 common, tails = front_code(suffixes[i:j, :LENGTH])
                 for name, x in (("bucket", b), ("batch", table.column("batch")[0].as_py()),
                                 ("common", common.tobytes()), ("tails", tails.tobytes()),
@@ -314,7 +279,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         end = np.append(start[1:], 0)
         end = np.where(np.append(row[1:], -1) == row, end - 1, farthest[row]) if len(row) else end[:0]
         owner, order = owners[row, start], np.argsort(run[row], kind="stable")
-        parts = _rows_by_bucket(run[row][order])
+        parts = runs_of(run[row][order])
         batches_of, bucket = table.column("batch").to_pylist(), table.column("bucket")[0].as_py()
         spans = np.stack([start, end], axis=1).astype(np.uint8)[order]
         place, owner = place[row][order].astype("<u4"), owner[order]
@@ -332,7 +297,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         covered = np.zeros(len(batch.data) + 1, np.int32)
         if len(batch.anchor):
             suffixes, row, bucket = batch.suffixes()
-            begin = {b: i for b, i, _ in _rows_by_bucket(bucket)}
+            begin = {b: i for b, i, _ in runs_of(bucket)}
             told = heard.filter(pa.compute.invert(is_mark)).to_pylist()
             place = np.concatenate([np.zeros(0, np.int64), *(
                 begin[t["bucket"]] + np.frombuffer(t["places"], "<u4").astype(np.int64) for t in told)])
@@ -366,8 +331,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             "n_spans": totals[1].astype(np.int64),
             "kept": pa.array([kept[i:j] for i, j in zip([0, *ends], ends)], pa.binary())})
 
-    marks = (dealt.groupBy("batch").applyInArrow(report, "bucket long, batch long, grams binary, marks binary")
-             .groupBy("bucket").applyInArrow(answer, "batch long, bucket long, marks binary"))
+    marks = grams.answers(dealt.groupBy("batch").applyInArrow(report, grams.REPORT))
     runs = dealt.groupBy("batch").cogroup(marks.groupBy("batch")).applyInArrow(
         send, "bucket long, batch long, common binary, tails binary, rest binary, docs binary")
     holders = runs.groupBy("bucket").applyInArrow(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, ngram_join, packing, page_text, quality, secret_scan, suffix_dedup
+from reviewlens.llm import (bpe, embedding_dedup, hamming_search, ngram_join, packing, page_text, quality,
+                            secret_scan, suffix_dedup)
 
 FOLDS = 5
 
@@ -69,3 +70,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to: three-word shingles, 90 of 100 in common."""
     return ngram_join.near_duplicates(read(spark, folder, "documents"), words=3, percent=90)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth one."""
+    return hamming_search.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings of a label with a cosine of 0.93 or more, and the groups they form."""
+    return embedding_dedup.near_duplicates(read(spark, folder, "embeddings"))

@@ -213,15 +213,17 @@ def first_holders(common: np.ndarray, left: np.ndarray, farthest: np.ndarray, ne
     return owners
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove from every text what a document with a smaller integer ``key`` holds, too.
 
     Returns ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept``, the remaining UTF-8 bytes. Null texts are empty. Rows
     with equal keys keep what they share; a null key counts as the largest.
-    Other columns are left out.
+    Of other columns those in ``carry`` are kept.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+                       *[F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)])
+    carried = rows.schema[2:]
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     batches, buckets = size // BATCH_BYTES + 1, size // BUCKET_BYTES + 1
     dealt = rows.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches)))
@@ -329,7 +331,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pa.table({
             "id": table.column("id"), "n_bytes": np.diff(batch.bounds), "n_removed": totals[0].astype(np.int64),
             "n_spans": totals[1].astype(np.int64),
-            "kept": pa.array([kept[i:j] for i, j in zip([0, *ends], ends)], pa.binary())})
+            "kept": pa.array([kept[i:j] for i, j in zip([0, *ends], ends)], pa.binary()),
+            **{f.name: table.column(f.name) for f in carried}})
 
     marks = grams.answers(dealt.groupBy("batch").applyInArrow(report, grams.REPORT))
     runs = dealt.groupBy("batch").cogroup(marks.groupBy("batch")).applyInArrow(
@@ -338,5 +341,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         merge, "batch long, bucket long, marks binary, places binary, spans binary, owners binary")
     heard = marks.unionByName(holders, allowMissingColumns=True)
     found = dealt.groupBy("batch").cogroup(heard.groupBy("batch")).applyInArrow(
-        cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return found.withColumnRenamed("id", key)
+        cut, ", ".join(["id long, n_bytes long, n_removed long, n_spans long, kept binary",
+                        *(f"{f.name} {f.dataType.simpleString()}" for f in carried)]))
+    return found.withColumnsRenamed({"id": key} | {f"carried_{i}": c for i, c in enumerate(carry)})

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from reviewlens.llm.words import word_codes
 
 SLOTS, WIDTH, INDEX_ENTRIES = 1 << 14, 32, 2
-#: The network learns from at most this many labelled rows, those with the smallest hashes of their text.
+FEATURES = 2 * WIDTH + 3
+#: The network learns from at most this many labelled rows, those with the smallest hashes of their key.
 TRAINING_ROWS = 20_000
 HIDDEN, EPOCHS, BATCH = 48, 60, 128
 ACCEPTED = 0.3
@@ -73,9 +74,14 @@ def context_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def describe(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text: mean and spread of its words' vectors, and its length on a log scale; zeros without words."""
+    """Features per text: zeros without words.
+
+    They are the mean and the spread of its words' vectors, the mean likeness of
+    neighbouring words, the share of neighbours with equal vectors, and the
+    length on a log scale.
+    """
     codes, counts = word_codes(texts)
-    out = np.zeros((len(counts), 2 * WIDTH + 1), np.float32)
+    out = np.zeros((len(counts), FEATURES), np.float32)
     full = np.flatnonzero(counts)
     if len(full):
         rows = vectors[_slots(codes)]
@@ -83,7 +89,12 @@ def describe(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
         number = counts[full, None]
         mean = np.add.reduceat(rows, starts, axis=0) / number
         square = np.add.reduceat(rows * rows, starts, axis=0) / number
-        out[full] = np.hstack([mean, np.sqrt(np.maximum(square - mean ** 2, 0)), np.log1p(number) / 10])
+        likeness = np.zeros(len(rows), np.float32)
+        likeness[1:] = np.einsum("ij,ij->i", rows[1:], rows[:-1])
+        likeness[starts] = 0
+        pairs = np.maximum(number - 1, 1)
+        alike = [np.add.reduceat(x, starts, dtype=np.float32)[:, None] / pairs for x in (likeness, likeness > 0.9999)]
+        out[full] = np.hstack([mean, np.sqrt(np.maximum(square - mean ** 2, 0)), *alike, np.log1p(number) / 10])
     return out
 
 
@@ -133,9 +144,9 @@ def _train(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return layers
 
 
-def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "label",
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label",
         rows: int = TRAINING_ROWS) -> QualityModel:
-    """Learn from ``labelled`` (``text``, 0/1 ``label``), with word vectors from all of ``docs``.
+    """Learn from ``labels`` (``key``, 0/1 ``label``) of texts in ``docs``, with word vectors from all of ``docs``.
 
     Rows with a null label are left out. With fewer than two labels present, the
     model gives every text the share of good rows (one half without any rows).
@@ -149,12 +160,14 @@ def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "
                 found = [r.tobytes() for r in describe(part.column(0), vectors)]
                 yield pa.RecordBatch.from_arrays([pa.array(found), part.column(1)], names=["features", "label"])
 
-    chosen = (labelled.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int"))
-              .orderBy(F.xxhash64("text")).limit(rows))
-    found = chosen.mapInArrow(run, "features binary, label int").toPandas()
+    chosen = (labels.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+              .orderBy(F.xxhash64("key"), "key", "label").limit(rows))
+    learnt = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+              .join(F.broadcast(chosen), "key").select("text", "label"))  # chosen has a bounded number of rows
+    found = learnt.mapInArrow(run, "features binary, label int").toPandas()
     y = found["label"].to_numpy(float)
-    x = np.array([np.frombuffer(f, np.float32) for f in found["features"]], float).reshape(-1, 2 * WIDTH + 1)
-    centre, scale = (x.mean(0), x.std(0) + 1e-3) if len(x) else (np.zeros(2 * WIDTH + 1), np.ones(2 * WIDTH + 1))
+    x = np.array([np.frombuffer(f, np.float32) for f in found["features"]], float).reshape(-1, FEATURES)
+    centre, scale = (x.mean(0), x.std(0) + 1e-3) if len(x) else (np.zeros(FEATURES), np.ones(FEATURES))
     if len(set(y)) < 2:
         share = (y.sum() + 1) / (len(y) + 2)
         flat = [np.zeros((x.shape[1], HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.array([np.log(share / (1 - share))])]

@@ -34,10 +34,10 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 CONTROL_SEPARATORS = regex.compile("[\x1c-\x1f]")
 NEVER = np.iinfo(np.int64).max
 #: Words kept per task before the memory is emptied, and characters per inner batch.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 #: Words up to these lengths are merged together, longer ones alone.
 MERGE_WIDTHS = (10, 16, 32)
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 
 def default_vocabulary() -> str:
@@ -54,7 +54,7 @@ def _byte_symbols() -> list[str]:
 
 
 class WordBpe:
-    """Encoder and decoder for one word-end vocabulary, given as its JSON text."""
+    """Encoder for one word-end vocabulary, given as its JSON text."""
 
     def __init__(self, spec: str):
         data = json.loads(spec)
@@ -65,10 +65,6 @@ class WordBpe:
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         size = max([*self.ids.values(), *self.special.values()]) + 1
-        self.tokens = [""] * size
-        for token, i in (self.ids | self.special).items():
-            self.tokens[i] = token
-        self.longest = max(map(len, self.ids))
         self.symbols = _byte_symbols()
         specials = "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True))
         self.special_pattern = regex.compile(f"({specials})") if specials else None
@@ -360,11 +356,6 @@ class WordBpe:
             out.append(np.concatenate(ids))
         return out
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens' own strings, one space between them, special tokens included."""
-        tokens = self.tokens
-        return " ".join([tokens[i] for i in ids.tolist()])
-
 
 def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
             codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -398,6 +389,14 @@ def shared(spec: str) -> WordBpe:
     return WordBpe(spec)
 
 
+@lru_cache(maxsize=2)
+def token_strings(spec: str) -> dict[int, str]:
+    """Each id's own string, special tokens included; all that decoding needs."""
+    data = json.loads(spec)
+    return {i: token for token, i in data["model"]["vocab"].items()} | {
+        t["id"]: t["content"] for t in data["added_tokens"]}
+
+
 def read_vocabulary(vocabulary: str) -> str:
     with open(vocabulary, encoding="utf-8") as f:
         return f.read()
@@ -434,11 +433,12 @@ def decode(encoded: DataFrame, vocabulary: str, key: str = "doc_id") -> DataFram
     spec = read_vocabulary(vocabulary)
 
     def run(batches):
-        bpe = shared(spec)
+        tokens = token_strings(spec)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [bpe.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in part.column(1)]
+                ids = (np.frombuffer(x.as_py() or b"", "<u4").tolist() for x in part.column(1))
+                texts = [" ".join([tokens[i] for i in each]) for each in ids]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=[key, "token_ids", "decoded"])
 

@@ -124,7 +124,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, key: str = "doc_id") -> Da
     spark = pieces.sparkSession
     checkpoint_root(spark)
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.withColumn("_salt", F.pmod(F.xxhash64(key, "piece"), F.lit(salts))).checkpoint()
+    pieces = pieces.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts))).checkpoint()
     # Numbering within a length: a common length is split by salt, whose counts give the offsets.
     groups = pieces.groupBy("length", "_salt").count()
     counts = {r["length"]: r["count"] for r in groups.groupBy("length").agg(F.sum("count").alias("count")).collect()}

@@ -127,7 +127,7 @@ def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE, key: str =
     parts = max(PARTS, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     found = (classes.select("id", "weight", F.xxhash64("label").alias("salt"), "vector")
              .mapInArrow(deal, "bucket long, id long, weight long, place long, codes binary, vector binary")
-             .groupBy(F.pmod("bucket", F.lit(parts)).alias("part"))
+             .groupBy(F.pmod("bucket", F.lit(parts)).alias("part"), F.octet_length("vector").alias("size"))
              .applyInArrow(lambda t: links_in_buckets(t, least), "a long, b long, links long").checkpoint())
     number = found.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("others"))
     joined = components(found.select("a", "b")).select(F.col("node").alias("rep"), F.col("component"))

@@ -38,6 +38,13 @@ PAIRED = 1024
 BATCH_ROWS = 512
 
 
+def sort_parts(values: np.ndarray, bounds: np.ndarray) -> None:
+    """Sort each part of ``values`` in place; many short sorts cost less than one by two keys."""
+    bounds = bounds.tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        values[start:end].sort()
+
+
 def ngram_codes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """A code per distinct word n-gram of each text, with the text's place; a shorter text is one n-gram."""
     codes, counts = word_codes(texts)
@@ -53,8 +60,8 @@ def ngram_codes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     for i in range(words):
         inside = i < number
         out[inside] = mix(out[inside] * np.uint64(0x9E3779B97F4A7C15) + codes[at[inside] + i])
-    order = np.lexsort((out, text[at]))
-    out, text = out[order], text[at][order]
+    text = text[at]
+    sort_parts(out, np.searchsorted(text, np.arange(len(counts) + 1)))
     new = np.ones(len(out), bool)
     new[1:] = (out[1:] != out[:-1]) | (text[1:] != text[:-1])
     return out[new], text[new]
@@ -93,7 +100,7 @@ class Sets:
     """The distinct n-gram sets of a batch of texts, in the order of the corpus.
 
     ``name`` is a set's own code, ``size`` and ``start`` give its part of
-    ``codes``. ``of_text`` is each text's set, -1 for texts without words.
+    ``codes``. There an n-gram's code follows its commonness, so sorted codes are in order. ``of_text`` is each text's set, -1 for texts without words.
     """
 
     def __init__(self, texts: pa.Array, words: int, order: np.ndarray | None = None):
@@ -114,7 +121,8 @@ class Sets:
         self.start = np.cumsum(self.size) - self.size
         flat = np.arange(self.size.sum()) + np.repeat(start[rows] - self.start, self.size)
         self.codes, self.owner = codes[flat], np.repeat(np.arange(len(rows)), self.size)
-        self.codes = self.codes[np.lexsort((self.codes, order[_slot(self.codes)], self.owner))]
+        self.codes = order[_slot(self.codes)].astype(np.uint64) << np.uint64(56) | self.codes >> np.uint64(8)
+        sort_parts(self.codes, np.append(self.start, len(self.codes)))
 
     def first(self, percent: int) -> np.ndarray:
         """Places in ``codes`` of the n-grams of which a set that is alike shares one."""
@@ -214,21 +222,43 @@ def linked_groups(sets: list[tuple[int, ...]], percent: int) -> list[list[int]]:
     return groups
 
 
-def _possible(size: np.ndarray, parity: np.ndarray, earlier: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets at one n-gram may be alike to another one that they don't meet at an earlier n-gram."""
-    out = np.zeros(len(size), bool)
-    for i in range(len(size) - 1):
-        rest = slice(i + 1, None)
-        both = size[i] + size[rest]
-        apart = np.bitwise_count(parity[i] ^ parity[rest]).sum(axis=1).astype(np.int64)
-        # d n-grams apart, sets of a and b share (a + b - d) / 2 and have (a + b + d) / 2 in all.
-        near = 100 * (both - apart) >= percent * (both + apart)
-        near &= 100 * np.minimum(size[i], size[rest]) >= percent * np.maximum(size[i], size[rest])
-        for at in np.flatnonzero(near) + i + 1:
-            if not out[i] or not out[at]:
-                mine = earlier[i][earlier[i] != 0]
-                if not np.isin(mine, earlier[at]).any():
-                    out[i] = out[at] = True
+def _may_link(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets at one n-gram may be alike and don't meet at an earlier one, from their outlines ``a`` and ``b``."""
+    size_a, size_b = ((x[..., 0] & np.uint64(0xFFFFFFFF)).astype(np.int64) for x in (a, b))
+    left_a, left_b = size_a - (a[..., 0] >> np.uint64(32)).astype(np.int64), size_b - (b[..., 0] >> np.uint64(32)).astype(np.int64)
+    both = size_a + size_b
+    # Where alike sets meet first, no n-gram before is common, so at most the rest of the shorter one is.
+    common = np.minimum(left_a, left_b)
+    near = np.atleast_1d(100 * common >= percent * (both - common))
+    a, b = np.broadcast_arrays(a, b)
+    at = np.flatnonzero(near)
+    a, b, both = a[at], b[at], np.broadcast_to(both, near.shape)[at]
+    # d n-grams apart, sets of x and y share (x + y - d) / 2 and have (x + y + d) / 2 in all.
+    apart = np.bitwise_count(a[:, 1:1 + PARITY_WORDS] ^ b[:, 1:1 + PARITY_WORDS]).sum(axis=1).astype(np.int64)
+    good = 100 * (both - apart) >= percent * (both + apart)
+    near[at[~good]] = False
+    at, earlier_a, earlier_b = at[good], a[good, 1 + PARITY_WORDS:], b[good, 1 + PARITY_WORDS:]
+    met = ((earlier_a[:, :, None] == earlier_b[:, None, :]) & (earlier_a[:, :, None] != 0)).any(axis=(1, 2))
+    near[at[met]] = False
+    return near
+
+
+def possible(outlines: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be alike to another one at their n-gram; the groups of an n-gram begin at ``starts``."""
+    ends = np.append(starts[1:], len(outlines))
+    out = np.zeros(len(outlines), bool)
+    twos = starts[ends - starts == 2]
+    for part in np.array_split(twos, len(twos) // 10_000 + 1):
+        found = part[_may_link(outlines[part], outlines[part + 1], percent)] if len(part) else part
+        out[found] = out[found + 1] = True
+    for i, j in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist()):
+        if j - i > PAIRED:
+            out[i:j] = True
+            continue
+        for one in range(i, j - 1):
+            found = one + 1 + np.flatnonzero(_may_link(outlines[one:one + 1], outlines[one + 1:j], percent))
+            if len(found):
+                out[one] = out[found] = True
     return out
 
 
@@ -260,7 +290,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         return grams.report(table.column("batch")[0].as_py(), numbers, sets.name[sets.owner[first]])
 
     def outline(table: pa.Table, heard: pa.Table) -> pa.Table:
-        """For each shared first n-gram: the set's name, size, bitmap and the n-grams before that one."""
+        """For each shared first n-gram: the set's name, size, the n-gram's place in it, bitmap and the n-grams before."""
         columns: dict[str, list] = {n: [] for n in ("bucket", "batch", "rows")}
         if len(table):
             sets, first, numbers = load(table)
@@ -273,8 +303,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
             early = place < EARLIER
             lead[owner[early], place[early]] = numbers[early] + np.uint64(1)
             before = np.where(np.arange(EARLIER) < place[:, None], lead[owner], 0).astype(np.uint64)
+            size = sets.size[owner] | (first - sets.start[owner]) << 32
             flat = np.hstack([numbers[:, None], sets.name[owner].astype(np.uint64)[:, None],
-                              sets.size[owner].astype(np.uint64)[:, None], sets.parity()[owner], before])
+                              size.astype(np.uint64)[:, None], sets.parity()[owner], before])
             flat = flat[np.argsort(numbers, kind="stable")]
             for b, i, j in grams.runs_of(grams.buckets_of(flat[:, 0])):
                 for name, x in zip(columns, (b, table.column("batch")[0].as_py(), flat[i:j].tobytes())):
@@ -291,15 +322,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         new = np.ones(len(flat), bool)
         new[1:] = (flat[1:, :2] != flat[:-1, :2]).any(axis=1)
         flat, source = flat[new], source[new]
-        starts = grams.starts_of(flat[:, 0])
-        wanted = np.zeros(len(flat), bool)
-        for i, j in zip(starts.tolist(), np.append(starts[1:], len(flat)).tolist()):
-            if j - i > PAIRED:
-                wanted[i:j] = True
-            elif j - i > 1:
-                part = flat[i:j]
-                wanted[i:j] = _possible(part[:, 2].astype(np.int64), part[:, 3:3 + PARITY_WORDS],
-                                        part[:, 3 + PARITY_WORDS:], percent)
+        wanted = possible(flat[:, 2:], grams.starts_of(flat[:, 0]), percent)
         chosen, source = flat[wanted, :2], source[wanted]
         back = np.argsort(source, kind="stable")
         parts = grams.runs_of(source[back])
@@ -313,11 +336,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
             sets = Sets(table.column("text").combine_chunks(), words, order)
             pairs = np.concatenate([np.frombuffer(x.as_py(), np.uint64).reshape(-1, 2) for x in asked.column("rows")])
             pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
-            ranked = order[_slot(sets.codes)].astype(np.uint64) << np.uint64(56) | sets.codes >> np.uint64(8)
             for b, i, j in grams.runs_of(grams.buckets_of(pairs[:, 0])):
                 names = np.unique(pairs[i:j, 1]).astype(np.int64)
                 at = np.searchsorted(sets.name, names)
-                codes = [ranked[s:s + n] for s, n in zip(sets.start[at].tolist(), sets.size[at].tolist())]
+                codes = [sets.codes[s:s + n] for s, n in zip(sets.start[at].tolist(), sets.size[at].tolist())]
                 for name, x in zip(columns, (b, pairs[i:j].tobytes(), names.tobytes(), sets.size[at].tobytes(),
                                              np.concatenate(codes).tobytes())):
                     columns[name].append(x)

@@ -3,8 +3,8 @@
 Stop lists, lemma dictionaries and sentiment lexicons are tiny compared with
 the reviews. When a resource's row count is within ``INLINE_LIMIT`` it is
 fetched once and inlined into the plan as a literal set or map, so every
-executor evaluates lookups locally with no join and no shuffle. Larger
-resources are rejected here; callers then use their join-based path.
+executor evaluates lookups locally with no join and no shuffle. Of a larger
+resource, each row gets a map of just its own tokens by ``with_row_values``.
 """
 
 from __future__ import annotations
@@ -39,6 +39,18 @@ def literal_map(df: DataFrame, key: str, value: str, limit: int = INLINE_LIMIT)
     return out
 
 
+def with_row_values(df: DataFrame, tokens: Column, table: DataFrame, name: str,
+                    key: str = "row_id") -> DataFrame:
+    """Add ``name``: a map from the row's own ``tokens`` to their value in ``table`` (``token``, ``value``).
+
+    It is null for rows without any such token. ``key`` must be unique.
+    """
+    words = df.select(key, F.explode(F.array_distinct(tokens)).alias("token"))
+    found = words.join(table, "token").groupBy(key).agg(
+        F.map_from_entries(F.collect_set(F.struct("token", "value"))).alias(name))
+    return df.join(found, key, "left")
+
+
 def map_literal(mapping: dict, value_type: str) -> Column:
     if not mapping:
         return F.create_map().cast(f"map<string,{value_type}>")

@@ -52,8 +52,6 @@ STAR_HINTS = [
 # Strong phrases that stand in for class-distinctive terms.
 POSITIVE_MESSAGE = "love best awesome"
 NEGATIVE_MESSAGE = "terrible disgusting awful"
-POSITIVE_MESSAGE_LOUD = "LOVE BEST AWESOME !!!"
-NEGATIVE_MESSAGE_LOUD = "TERRIBLE DISGUSTING AWFUL !!!"
 
 
 def _c(col: Column | str) -> Column:
@@ -169,7 +167,8 @@ def folded_tokens(col: Column | str) -> Column:
 # ellipses kept, and every other non-space character a token of its own.
 CASED_TOKEN_PATTERN = (
     r"[\p{L}\p{N}_]+(?=n't\b)|n't\b|'(?:s|m|d|ll|re|ve|S|M|D|LL|RE|VE)\b"
-    r"|[\p{L}\p{N}_]+(?:[-.'][\p{L}\p{N}_]+)*|\.\.\.|[^\s\p{L}\p{N}_]"
+    r"|[\p{L}\p{N}_]+(?:(?!'(?:s|m|d|ll|re|ve|S|M|D|LL|RE|VE)\b)[-.'][\p{L}\p{N}_]+)*"
+    r"|\.\.\.|[^\s\p{L}\p{N}_]"
 )
 
 

@@ -267,8 +267,7 @@ def _folded_scores(spark: SparkSession, folder: str) -> DataFrame:
     reviews = tb.reviews(spark, folder)
     res = token_resources(spark, folder)
     lex = lexicon(spark, folder)
-    return so.review_scores(reviews, lex, to.processed_text("reviewText", res),
-                            to.processed_text("summary", res))
+    return so.review_scores(to.with_processed_text(reviews, res), lex, "processed_text", "processed_summary")
 
 
 def product_mean_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,17 +282,16 @@ def product_weighted_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     reviews = tb.reviews(spark, folder)
     res = token_resources(spark, folder)
     lex = lexicon(spark, folder)
-    text = to.processed_text("reviewText", res, "cased")
-    summ = tx.star_hint(to.processed_text("summary", res, "cased"))
     weight = (tx.vote_weight(tx.parse_votes("vote")) * tx.image_weight("image")).alias("w")
-    scored = so.review_scores(reviews, lex, text, summ, extra=(weight,))
+    scored = so.review_scores(to.with_processed_text(reviews, res, "cased"), lex, "processed_text",
+                              tx.star_hint("processed_summary"), extra=(weight,))
     return so.product_mean(scored, F.col("w"))
 
 
 def product_corpus_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     reviews = tb.reviews(spark, folder)
     res = token_resources(spark, folder)
-    processed = reviews.select("asin", to.processed_text("reviewText", res).alias("processed_text"))
+    processed = to.with_processed_text(reviews, res).select("row_id", "asin", "processed_text")
     return so.corpus_sentiment(processed, lexicon(spark, folder))
 
 

@@ -52,16 +52,30 @@ LEX = sm.Lexicon({"love": 3.0, "best": 3.0, "good": 2.0, "okay": 1.0, "bad": -2.
 def test_sentiment_cases(spark):
     df = spark.createDataFrame([("love it",), ("not love",), ("!",), ("love it. plain",),
                                 ("LOVE it!!",), ("good but bad",), ("very good",)], "t string")
-    scored = sm.with_text_sentiment(df.select("t", sm.sentence_compound(F.col("t"), LEX).alias("c")),
-                                    F.col("t"), LEX, "m")
-    got = {r["t"]: (r["c"], r["m"]) for r in scored.collect()}
-    assert got["love it"][0] == 0.6124
-    assert got["not love"][0] == -0.4973
-    assert got["!"][0] == 0.0
-    assert got["love it. plain"][1] == 0.3062
-    assert got["LOVE it!!"][0] == 0.7443
-    assert got["good but bad"][0] == -0.4588
-    assert got["very good"][0] == round(2.293 / (2.293 ** 2 + 15) ** 0.5, 4)
+    got = {r["t"]: r["m"] for r in sm.with_text_sentiment(df, F.col("t"), LEX, "m").collect()}
+    assert got == {"love it": 0.6124, "not love": -0.4973, "!": 0.0, "love it. plain": 0.3062, "LOVE it!!": 0.7443,
+                   "good but bad": -0.4588, "very good": round(2.293 / (2.293 ** 2 + 15) ** 0.5, 4)}
+
+
+def test_cased_tokens_part_clitics(spark):
+    df = spark.createDataFrame([("It's fine, I'm sure they'll say don't. O'Neill's rock-n-roll...",)], "t string")
+    assert df.select(tx.cased_tokens("t")).first()[0] == [
+        "It", "'s", "fine", ",", "I", "'m", "sure", "they", "'ll", "say", "do", "n't", ".", "O'Neill", "'s", "rock-n-roll", "..."]
+
+
+def test_text_jobs_do_not_depend_on_dictionary_size(spark, sf0001, monkeypatch):
+    jobs = [X.text_cache_cased, X.product_corpus, X.sentence_sentiment, X.product_mean_sentiment,
+            X.product_weighted_sentiment, X.product_corpus_sentiment]
+
+    def rows():
+        return [sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in job(spark, sf0001).collect()) for job in jobs]
+
+    inlined = rows()
+    words, lexicon = to.TokenResources.from_tables, sm.Lexicon.from_tables
+    monkeypatch.setattr(to.TokenResources, "from_tables", lambda *tables: words(*tables, limit=10))
+    monkeypatch.setattr(sm.Lexicon, "from_tables", lambda *tables: lexicon(*tables, limit=100))
+    assert X.token_resources(spark, sf0001).stop_words is None and X.lexicon(spark, sf0001).valence is None
+    assert rows() == inlined
 
 
 def test_sentence_sentiment_job(spark, sf001):

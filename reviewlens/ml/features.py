@@ -1,8 +1,4 @@
-"""Product feature matrices and a persistable statistics stage.
-
-``ProductStatistics`` is a pipeline stage that turns review rows into one row
-per product, so a saved ``PipelineModel`` carries its own feature definitions
-and scoring recomputes exactly the statistics the model was trained on.
+"""Product feature matrices: one row per product, for training and for scoring.
 """
 
 from __future__ import annotations
@@ -10,10 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml import Transformer
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,41 +14,14 @@ from reviewlens.functions import aggregates as ag
 from reviewlens.operators.stats import LABEL, product_statistics
 
 
-class ProductStatistics(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Aggregate review rows to per-product statistics (optionally shifted).
-
-    Columns listed in ``carry`` (such as the label) are kept; they must be
-    constant within a product.
-    """
-
-    statistics = Param(Params._dummy(), "statistics", "statistic names",
-                       typeConverter=TypeConverters.toListString)
-    carry = Param(Params._dummy(), "carry", "columns kept per product",
-                  typeConverter=TypeConverters.toListString)
-    shift = Param(Params._dummy(), "shift", "sqrt(x + shift) when >= 0; none when < 0",
-                  typeConverter=TypeConverters.toFloat)
-
-    def __init__(self, statistics: Sequence[str] = tuple(ag.SEVEN), carry: Sequence[str] = (),
-                 shift: float = -1.0):
-        super().__init__()
-        self._setDefault(statistics=list(ag.SEVEN), carry=[], shift=-1.0)
-        self._set(statistics=list(statistics), carry=list(carry), shift=float(shift))
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        names = self.getOrDefault(self.statistics)
-        carry = [c for c in self.getOrDefault(self.carry) if c in dataset.columns]
-        shift = self.getOrDefault(self.shift)
-        stats = dataset.groupBy("asin", *carry).agg(*ag.statistic_columns(names))
-        cols = [F.col(n).cast("double") for n in names]
-        if shift >= 0:
-            cols = [F.sqrt(c + F.lit(shift)) for c in cols]
-        return stats.select("asin", *carry, *[c.alias(n) for c, n in zip(cols, names)])
-
-
 def assembler(names: Sequence[str] = ag.SEVEN, out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(names), outputCol=out)
 
 
+#: Products in one partition of a matrix. Fits run a job per step, so small matrices are best kept together.
+PARTITION_ROWS = 100_000
+
+
 class Matrices:
     """Training and scoring matrices from one aggregation over the reviews.
 
@@ -74,9 +40,11 @@ class Matrices:
             "asin", *[v.alias(n) for v, n in zip(vals, self.names)], F.col(label).alias("awesomeness"))
         full = assembler(self.names).transform(joined).withColumn(
             "label", F.col("awesomeness").cast("double"))
-        self.all = full.persist(StorageLevel.MEMORY_AND_DISK)
+        self.partitions = products.count() // PARTITION_ROWS + 1
+        self.all = self.together(full).persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self.all.where(F.col("awesomeness").isNotNull())
         self.score = self.all.where(F.col("awesomeness").isNull())
 
-    def release(self):
-        self.all.unpersist()
+    def together(self, rows: DataFrame) -> DataFrame:
+        """Rows of products in as many partitions as their number asks for."""
+        return rows.repartition(self.partitions, "asin")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes,
     RandomForestClassifier)
@@ -79,7 +79,7 @@ def poly_svc(C: float, n: float, degree: int = 4) -> Pipeline:
     return Pipeline(stages=[
         StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),
         PolynomialExpansion(inputCol="scaled", outputCol="expanded", degree=degree),
-        linear_svc(C, n, max_iter=100, features="expanded"),
+        linear_svc(C, n, features="expanded"),
     ])
 
 
@@ -105,7 +105,3 @@ def margins(model, df: DataFrame) -> DataFrame:
 def save(model, path: str) -> str:
     model.write().overwrite().save(path)
     return path
-
-
-def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)

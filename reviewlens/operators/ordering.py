@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.session import checkpoint_root
+
 _PID = "__pid"
 _LOCAL = "__local"
 
@@ -32,7 +34,9 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     exprs = _order_exprs(order)
-    ranged = df.repartitionByRange(n, *exprs).withColumn(_PID, F.spark_partition_id())
+    # Ranges are cut by a sample, so they are written once: sizes and rows must come from the same ones.
+    checkpoint_root(spark)
+    ranged = df.repartitionByRange(n, *exprs).withColumn(_PID, F.spark_partition_id()).checkpoint()
     local = Window.partitionBy(_PID).orderBy(*exprs)
     ranged = ranged.withColumn(_LOCAL, F.row_number().over(local) - 1)
     for c in sums:

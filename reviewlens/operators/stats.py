@@ -107,13 +107,12 @@ def class_counts(df: DataFrame, label: str = LABEL, limit: int = 1000) -> dict:
 
 
 def balanced_class_weights(matrix: DataFrame, label: str = LABEL) -> DataFrame:
-    """weight = n / (n_labels * n_c) for each row's label c."""
+    """weight = n / (2 * n_c) for each row's label c, also with one label alone."""
     counts = class_counts(matrix, label)
     n = sum(counts.values())
-    k = len(counts)
     expr = None
     for c, nc in sorted(counts.items()):
-        w = F.lit(n / (k * nc))
+        w = F.lit(n / (2 * nc))
         expr = F.when(F.col(label) == c, w) if expr is None else expr.when(F.col(label) == c, w)
     weight = expr if expr is not None else F.lit(None).cast("double")
     return matrix.select("asin", label, weight.cast("double").alias("weight"))

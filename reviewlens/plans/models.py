@@ -152,28 +152,21 @@ def random_fourier_features(spark: SparkSession, folder: str, d: int = 100, gamm
     return x.select("asin", F.array(*comps).alias("features"))
 
 
-# Saved product classifier: statistics stage, assembler and forest in one pipeline.
+# Saved product classifier: assembler and forest in one pipeline over product statistics.
 
 def product_classifier() -> Pipeline:
     return Pipeline(stages=[
-        fe.ProductStatistics(ag.SEVEN, carry=["awesomeness"]),
         fe.assembler(ag.SEVEN),
         md.random_forest(100).setLabelCol("awesomeness"),
     ])
 
 
-def _labelled_review_rows(spark: SparkSession, folder: str) -> DataFrame:
-    labels = st.labelled_products(tb.products(spark, folder))
-    return tb.reviews(spark, folder).join(labels, "asin")
-
-
-def _unlabelled_review_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return tb.reviews(spark, folder).join(st.unlabelled_products(tb.products(spark, folder)),
-                                          "asin", "left_semi")
+def _scoring_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return st.scoring_matrix(tb.reviews(spark, folder), tb.products(spark, folder))
 
 
 def fit_product_classifier(spark: SparkSession, folder: str, path: str) -> PipelineModel:
-    model = product_classifier().fit(_labelled_review_rows(spark, folder))
+    model = product_classifier().fit(_matrices(spark, folder, shift=None).train.drop("features", "label"))
     model.write().overwrite().save(path)
     with open_text(spark, f"{path}/features.json") as out:
         out.write(json.dumps({"statistics": ag.SEVEN, "label": "awesomeness"}))
@@ -222,7 +215,7 @@ def score_test_products(spark: SparkSession, folder: str, model_path: str | None
     if not path_exists(spark, f"{path}/metadata"):
         fit_product_classifier(spark, folder, path)
     model = PipelineModel.load(path)
-    pred = _predictions(model, _unlabelled_review_rows(spark, folder))
+    pred = _predictions(model, _scoring_matrix(spark, folder))
     result = st.unlabelled_products(tb.products(spark, folder)).join(pred, "asin", "left").select(
         "asin", F.col("prediction").alias("predictions"))
     target = out or work_path(spark, "predictions")
@@ -233,7 +226,7 @@ def score_test_products(spark: SparkSession, folder: str, model_path: str | None
 def saved_model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "models", "round_trip")
     model = fit_product_classifier(spark, folder, path)
-    rows = _unlabelled_review_rows(spark, folder)
+    rows = _scoring_matrix(spark, folder)
     before = _predictions(model, rows).withColumnRenamed("prediction", "prediction_before")
     reloaded = PipelineModel.load(path)
     after = _predictions(reloaded, rows).withColumnRenamed("prediction", "prediction_after")
@@ -241,7 +234,7 @@ def saved_model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _folded_train(m: fe.Matrices, k: int = 10) -> DataFrame:
-    return ev.stratified_folds(m.train, k)
+    return m.together(ev.stratified_folds(m.train, k))
 
 
 def cross_validate_classifier(spark: SparkSession, folder: str, k: int = 10,
@@ -276,8 +269,8 @@ def _halves(spark: SparkSession, folder: str):
 def grid_search_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ten-fold grid search of the forest on the training half; the best setting
     is refitted on the half and scored on the other half."""
-    _, train, test = _halves(spark, folder)
-    folds = ev.stratified_folds(train.drop("side"), 10).cache()
+    m, train, test = _halves(spark, folder)
+    folds = m.together(ev.stratified_folds(train.drop("side"), 10)).cache()
     scores = tu.score_settings(folds, tu.grid_settings())
     spark.createDataFrame(scores).write.mode("overwrite").parquet(out or work_path(spark, "grid_scores"))
     best = tu.best_setting(scores)
@@ -290,14 +283,14 @@ def grid_search_model(spark: SparkSession, folder: str, out: str | None = None)
 def halving_search_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Successive halving: all settings on a small nested sample, then the best
     third on three times the rows, until one setting remains or rows run out."""
-    _, train, test = _halves(spark, folder)
+    m, train, test = _halves(spark, folder)
     n = train.count()
     ranked = train.drop("side").withColumn("u", F.xxhash64(F.lit("halving"), "asin"))
     settings = tu.grid_settings()
     log = []
     for rnd, (cand, rows) in enumerate(tu.halving_rounds(n, len(settings))):
         subset = ranked.orderBy("u", "asin").limit(rows)
-        folds = ev.stratified_folds(subset, 10).cache()
+        folds = m.together(ev.stratified_folds(subset, 10)).cache()
         scores = tu.score_settings(folds, settings[:cand] if rnd == 0 else settings)
         scores.sort(key=lambda s: (-s["cv_f1"], s["min_split"], s["trees"], s["depth"], s["min_leaf"]))
         for s in scores:

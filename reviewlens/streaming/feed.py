@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
+from reviewlens.functions.aggregates import SEVEN
+from reviewlens.operators.stats import product_statistics
 from reviewlens.sources import feed as fd
 from reviewlens.sources import tables as tb
 from reviewlens.session import path_exists
@@ -118,6 +120,11 @@ def ingest_stream(stream: DataFrame, root: str) -> DataFrame:
     return read_batches(spark, f"{root}/rows", STORE_SCHEMA)
 
 
+def _utc_day(seconds: Column) -> Column:
+    """The UTC day of an epoch time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
 def daily_product_reviews(stream: DataFrame, root: str) -> DataFrame:
     """Per-product daily review counts kept current as reviews arrive.
 
@@ -131,7 +138,7 @@ def daily_product_reviews(stream: DataFrame, root: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int):
         parsed = ledger.split(fd.with_parsed(batch), batch_id)
         rows = parsed.where(~F.col("repeat") & F.col("reason").isNull() & F.col("unixReviewTime").isNotNull())
-        part = rows.groupBy("asin", F.to_date(F.timestamp_seconds("unixReviewTime")).alias("review_date")).agg(
+        part = rows.groupBy("asin", _utc_day(F.col("unixReviewTime")).alias("review_date")).agg(
             F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("verified")).alias("verified_reviews"),
             F.sum("votes").alias("votes"))
         part.write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}")
@@ -158,7 +165,7 @@ def arrival_lag(stream: DataFrame, root: str) -> DataFrame:
         ok = ~F.col("repeat") & F.col("reason").isNull()
         lag = F.when(ok & F.col("unixReviewTime").isNotNull(),
                      F.floor((secs - F.col("unixReviewTime")) / 86400))
-        part = parsed.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
+        part = parsed.groupBy(_utc_day(F.unix_seconds("arrived_at")).alias("arrival_date")).agg(
             F.count(F.lit(1)).alias("lines"), F.count_if(F.col("repeat")).alias("repeats"),
             F.count_if(~F.col("repeat") & F.col("reason").isNotNull()).alias("invalid"),
             F.count_if(ok & (secs - F.col("unixReviewTime") > 86400)).alias("late"),
@@ -231,7 +238,7 @@ def score_stream(reviews: DataFrame, products: DataFrame, stream: DataFrame, roo
         feed_mine = feed_rows.join(touched, "asin", "left_semi")
         stored = reviews.select(*review_cols).join(touched, "asin", "left_semi")
         combined = stored.unionByName(feed_mine.select(*review_cols))
-        pred = model.transform(combined).select("asin", F.col("prediction").cast("int").alias("prediction"))
+        pred = model.transform(product_statistics(combined, SEVEN)).select("asin", F.col("prediction").cast("int").alias("prediction"))
         counts = feed_mine.groupBy("asin").agg(F.count(F.lit(1)).alias("feed_reviews"))
         pred.join(counts, "asin").withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{root}/predictions/batch={batch_id}")

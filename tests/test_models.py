@@ -1,5 +1,6 @@
 """Properties of the classifiers, neighbour search, trees and evaluation."""
 
+import random
 import math
 import os
 
@@ -184,3 +185,28 @@ def test_elimination_path_fits_each_subset_once_and_keeps_the_signal(spark):
     for subset, sl, model in path:
         assert model.numFeatures == len(subset)
         assert sl.transform(df).count() == 120
+
+
+def test_neighbours_over_many_cells_equal_brute_force(spark):
+    rng = random.Random(3)
+    def point(i):
+        return [float(rng.randint(0, 3)), float(rng.randint(0, 2))] if i % 3 else [rng.gauss(0, 5), rng.gauss(0, 1)]
+    train = [(f"t{i:03}", point(i), float(i % 2)) for i in range(400)]
+    asked = [(f"q{i:02}", point(i)) for i in range(40)] + [("far", [1e6, -1e6]), ("edge", [-300.0, 2.0])]
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        spark.createDataFrame([(k, *x, y) for k, x, y in train], "asin string, a double, b double, label double"))
+    queries = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        spark.createDataFrame([(k, *x) for k, x in asked], "asin string, a double, b double"))
+    found = {}
+    for r in nb.exact_neighbours(rows, queries, 7, cell_rows=30).collect():
+        found.setdefault(r["q_asin"], set()).add(r["t_asin"])
+    for key, x in asked:
+        nearest = sorted(train, key=lambda t: (math.sqrt((t[1][0] - x[0]) ** 2 + (t[1][1] - x[1]) ** 2), t[0]))[:7]
+        assert found[key] == {t[0] for t in nearest}, key
+
+
+def test_positions_are_distinct(spark):
+    from reviewlens.operators.ordering import with_position
+    rows = spark.range(60_000).select(F.xxhash64("id").alias("key"), F.col("id").alias("extra"))
+    got = with_position(rows, ["key"]).agg(F.countDistinct("position").alias("n"), F.max("position").alias("last")).first()
+    assert (got["n"], got["last"]) == (60_000, 59_999)

@@ -22,6 +22,8 @@ def content_key(columns: Sequence[str] = CONTENT_COLUMNS):
     parts = []
     for c in columns:
         parts += [F.col(c), F.col(c).isNull()]
+        if c == "image":  # hashes skip nulls inside lists
+            parts.append(F.transform(c, lambda x: x.isNull()))
     return F.struct(F.xxhash64(*parts).alias("h1"),
                     F.xxhash64(F.lit("copy-key"), *parts).alias("h2"))
 
@@ -50,7 +52,7 @@ def validation_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
     known = products.select("asin").distinct()
     unknown = (reviews.select("row_id", "asin").join(known, "asin", "left_anti")
                .select("row_id", F.lit("unknown_product").alias("check")))
-    digits = F.regexp_replace(F.col("vote"), ",", "").rlike("^[0-9]+$")
+    digits = F.regexp_replace(F.col("vote"), ",", "").rlike(r"^[0-9]+\z")
     blank = F.col("reviewText").isNull() | F.col("reviewText").rlike(rf"^[{tx.WHITESPACE_CLASS}]*$")
     flags = reviews.select("row_id", F.explode(F.array_compact(F.array(
         F.when(F.col("vote").isNotNull() & ~digits, F.lit("bad_vote")),

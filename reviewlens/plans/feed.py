@@ -46,8 +46,8 @@ def ingest_review_feed(spark: SparkSession, folder: str, root: str | None = None
     fd.rejects(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
     rows = fd.feed_reviews(fd.first_deliveries(parsed))
     table = f"{root}/reviews"
-    if path_exists(spark, f"{table}/_SUCCESS"):
-        rows = rows.join(spark.read.parquet(table).select("seq"), "seq", "left_anti")
+    if path_exists(spark, table):  # also after a stop, when only some files are there
+        rows = rows.join(spark.read.schema("seq long").parquet(table), "seq", "left_anti")
     rows.write.mode("append").parquet(table)
     parsed.unpersist()
     return spark.read.parquet(table).select(*fd.FEED_REVIEW_COLUMNS)

@@ -17,11 +17,6 @@ FEED_REVIEW_COLUMNS = ["seq", "arrived_at", "asin", "reviewerID", "verified", "u
                        "vote", "image", "reviewText", "summary"]
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-# JSON string literals, matched possessively so long texts never backtrack.
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-# An innermost object or array (no brackets inside once strings are blanked).
-_INNERMOST = r"\{[^{}\[\]]*+\}|\[[^{}\[\]]*+\]"
-_NESTING_CHECKED = 6
 
 
 def trimmed(line: Column | str = "line") -> Column:
@@ -30,11 +25,14 @@ def trimmed(line: Column | str = "line") -> Column:
 
 
 def _single_value(t: Column) -> Column:
-    """True when the text holds exactly one JSON value and nothing after it."""
-    s = F.regexp_replace(t, _STRING_LITERAL, '""')
-    for _ in range(_NESTING_CHECKED):
-        s = F.regexp_replace(s, _INNERMOST, "0")
-    return F.regexp_replace(s, rf"[{tx.WHITESPACE_CLASS}]+", "") == F.lit("0")
+    """True when the text holds exactly one JSON value and nothing after it.
+
+    The parser ignores what follows a value. Inside a list, text that goes on is
+    an error or a second element; inside an object, one that closes the list is an error.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return listed.isNotNull() & named.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
 
 
 def _type(v: Column, path: str) -> Column:

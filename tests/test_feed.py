@@ -99,3 +99,12 @@ def test_upsert_equals_stats_over_union(spark, sf0001, tmp_path):
     want = {r["asin"]: tuple(r)[1:] for r in sf.merged_stats(sf._partial_stats(union, F.col("votes"))).collect()}
     assert feed_rows.count() > 0
     assert got == want
+
+
+def test_deeply_nested_lines_are_valid_and_trailing_text_is_not(spark):
+    deep = '{"asin": "a", "extra": ' + "[" * 50 + "]" * 50 + "}"
+    # Damaged lines, made up for the test.
+    lines = [deep, '{"asin": "a"} x', '{"asin": "a"}, {"asin": "b"}', '{"asin": "a"}]', '{"asin": "a"}}', '{"asin": "a"}] x', '{"asin": "a"}, null', '["a"]']
+    feed = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "seq long, line string")
+    got = {r["seq"]: r["reason"] for r in fd.with_parsed(feed).collect()}
+    assert got == {0: None, **dict.fromkeys(range(1, 8), "malformed")}

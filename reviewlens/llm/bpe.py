@@ -19,7 +19,7 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +72,7 @@ class WordBpe:
             rf"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
         self._load_trie()
         self._load_merges(model["merges"], size)
-        self._forget_words()
+        self.forget_words()
         self.checked_pairs = np.zeros(0, np.int64)
         self.checked_fits = np.zeros(0, bool)
 
@@ -290,7 +290,8 @@ class WordBpe:
             flat, counts = flat[order], np.bincount(owner, minlength=len(words))
         return flat, counts
 
-    def _forget_words(self) -> None:
+    def forget_words(self) -> None:
+        """Free the memory for learned words; a worker goes on to other tasks."""
         self.codes: dict[str, int] = {}
         self.store: list[np.ndarray] = []
         self.starts: list[np.ndarray] = []
@@ -302,8 +303,8 @@ class WordBpe:
         if not joined.isascii():
             joined = unicodedata.normalize("NFC", joined)
         words = self.word_pattern.findall(_lower(joined) + "\n")
-        known: dict[str, int] = {"\n": 0}
-        codes = np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words))
+        known = {w: i for i, w in enumerate(dict.fromkeys(["\n", *words]))}
+        codes = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
         del known["\n"]
         if known:
             flat, counts = self.encode_words(list(known))
@@ -321,15 +322,15 @@ class WordBpe:
         """Token ids of texts that hold no special token."""
         split = [self._chunks(t) for t in texts]
         counts = [len(c) for c in split]
-        chunks = [c for cs in split for c in cs]
+        chunks = list(chain.from_iterable(split))
         if len(self.codes) > CACHED_WORDS:
-            self._forget_words()
-        fresh = list(set(chunks) - self.codes.keys())
+            self.forget_words()
+        fresh = list(set(chunks).difference(self.codes))
         if fresh:
             self._learn(fresh)
         if not chunks:
             return [np.zeros(0, np.uint32) for _ in texts]
-        codes = np.array(itemgetter(*chunks, chunks[0])(self.codes)[:-1], np.int64)
+        codes = np.fromiter(map(self.codes.__getitem__, chunks), np.int64, len(chunks))
         self.store, self.starts = [np.concatenate(self.store)], [np.concatenate(self.starts)]
         starts = self.starts[0]
         lengths = np.diff(starts, append=self.stored)
@@ -385,7 +386,7 @@ def in_batches(texts: Iterable[str | None], limit: int = BATCH_CHARS) -> Iterato
 
 @lru_cache(maxsize=2)
 def shared(spec: str) -> WordBpe:
-    """One encoder for all tasks that a Python worker runs, so they also share its learned words."""
+    """One encoder for all tasks that a Python worker runs."""
     return WordBpe(spec)
 
 
@@ -420,6 +421,7 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
                     [batch.column(0).slice(done, len(ids)), pa.array(ids, pa.binary())],
                     names=[key, "token_ids"])
                 done += len(ids)
+        bpe.forget_words()
 
     rows = docs.select(F.col(key), F.col(text))
     return rows.mapInArrow(run, f"`{key}` {rows.schema[0].dataType.simpleString()}, token_ids binary")

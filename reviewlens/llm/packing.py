@@ -54,6 +54,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
                     [batch.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)),
                      pa.array(start), pa.array(length), pa.array(crc)],
                     names=[key, "piece", "start", "length", "ids_crc32"])
+        bpe.forget_words()
 
     rows = docs.select(F.col(key), F.col(text))
     return rows.mapInArrow(run, f"`{key}` {rows.schema[0].dataType.simpleString()}, {PIECES}")

@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ TRAINING_ROWS = 20_000
 HIDDEN, EPOCHS, BATCH = 48, 60, 128
 ACCEPTED = 0.3
 BATCH_ROWS = 512
+BLOCK_WORDS = 1 << 13
 
 
 def _index_entries(codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -84,17 +84,22 @@ def describe(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     out = np.zeros((len(counts), FEATURES), np.float32)
     full = np.flatnonzero(counts)
     if len(full):
-        rows = vectors[_slots(codes)]
         starts = (np.cumsum(counts) - counts)[full]
+        sums = np.zeros((len(full), 2 * WIDTH + 2))
+        before = np.zeros((1, WIDTH), np.float32)
+        for at in range(0, len(codes), BLOCK_WORDS):  # the vectors of a block fit in the processor's cache
+            rows = vectors[_slots(codes[at:at + BLOCK_WORDS])]
+            first = np.searchsorted(starts, at, "right") - 1
+            begins = np.maximum(starts[first:np.searchsorted(starts, at + len(rows))] - at, 0)
+            likeness = np.einsum("ij,ij->i", rows, np.concatenate([before, rows[:-1]]))
+            likeness[begins[int(starts[first] < at):]] = 0
+            values = np.column_stack([rows, rows * rows, likeness, likeness > 0.9999])
+            sums[first:first + len(begins)] += np.add.reduceat(values, begins, axis=0)
+            before = rows[-1:]
         number = counts[full, None]
-        mean = np.add.reduceat(rows, starts, axis=0) / number
-        square = np.add.reduceat(rows * rows, starts, axis=0) / number
-        likeness = np.zeros(len(rows), np.float32)
-        likeness[1:] = np.einsum("ij,ij->i", rows[1:], rows[:-1])
-        likeness[starts] = 0
-        pairs = np.maximum(number - 1, 1)
-        alike = [np.add.reduceat(x, starts, dtype=np.float32)[:, None] / pairs for x in (likeness, likeness > 0.9999)]
-        out[full] = np.hstack([mean, np.sqrt(np.maximum(square - mean ** 2, 0)), *alike, np.log1p(number) / 10])
+        mean, square = sums[:, :WIDTH] / number, sums[:, WIDTH:2 * WIDTH] / number
+        out[full] = np.hstack([mean, np.sqrt(np.maximum(square - mean ** 2, 0)),
+                               sums[:, 2 * WIDTH:] / np.maximum(number - 1, 1), np.log1p(number) / 10])
     return out
 
 
@@ -198,8 +203,8 @@ def score(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str =
 
 def accepted(docs: DataFrame, model: QualityModel, text: str = "text", least: float = ACCEPTED) -> DataFrame:
     """The rows of ``docs`` whose text scores ``least`` or more, with all their columns."""
-    @F.pandas_udf("double")
-    def scores(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(pa.array(texts, pa.string(), from_pandas=True)))
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(texts))
 
     return docs.where(scores(F.col(text)) >= least)

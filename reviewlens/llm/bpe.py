@@ -13,6 +13,7 @@ travels with the task, so executors need no copy of the file.
 
 from __future__ import annotations
 
+import ctypes
 import heapq
 import json
 import os
@@ -32,6 +33,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Control characters at which Python splits words although they are no white space.
 CONTROL_SEPARATORS = regex.compile("[\x1c-\x1f]")
+LIBC = ctypes.CDLL(None)
 NEVER = np.iinfo(np.int64).max
 #: Words kept per task before the memory is emptied, and characters per inner batch.
 CACHED_WORDS = 300_000
@@ -149,7 +151,7 @@ class WordBpe:
         return result[back]
 
     def _load_trie(self) -> None:
-        """Token strings as a byte trie; only nodes with children have a row of 256 links."""
+        """Token strings as a byte trie; only nodes with several children have a row of 256 links."""
         byte_of = {s: b for b, s in enumerate(self.symbols)}
         links: list[dict[int, int]] = [{}]
         inner, final = [-1], [-1]
@@ -165,7 +167,11 @@ class WordBpe:
             (final if ends else inner)[node] = i
         self.inner, self.final = np.array(inner, np.int32), np.array(final, np.int32)
         self.row = np.zeros(len(links), np.int32)
-        parents = [n for n, x in enumerate(links) if x]
+        self.only_byte, self.only_child = np.full(len(links), -1, np.int16), np.zeros(len(links), np.int32)
+        single = [n for n, x in enumerate(links) if len(x) == 1]
+        self.only_byte[single] = [b for n in single for b in links[n]]
+        self.only_child[single] = [c for n in single for c in links[n].values()]
+        parents = [n for n, x in enumerate(links) if len(x) > 1]
         self.row[parents] = np.arange(1, len(parents) + 1)  # row 0 leads nowhere
         self.links = np.zeros((len(parents) + 1, 256), np.int32)
         for r, n in enumerate(parents, 1):
@@ -188,7 +194,9 @@ class WordBpe:
             token, reach = np.full(len(open_words), -1, np.int32), start.copy()
             at, live, node = start.copy(), np.arange(len(open_words)), np.zeros(len(open_words), np.int32)
             while len(live):
-                node = self.links[self.row[node] * 256 + data[at]]
+                byte = data[at]
+                node = np.where(self.only_byte[node] == byte, self.only_child[node],
+                                self.links[self.row[node] * 256 + byte])
                 at = at + 1
                 last = at == end[live]
                 hit = np.where(last, self.final[node], self.inner[node])
@@ -296,6 +304,8 @@ class WordBpe:
         self.store: list[np.ndarray] = []
         self.starts: list[np.ndarray] = []
         self.stored = 0
+        if hasattr(LIBC, "malloc_trim"):  # the system gets it back, as the executor's heap may need it
+            LIBC.malloc_trim(0)
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new white-space separated chunks and keep their ids."""

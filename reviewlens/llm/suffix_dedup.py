@@ -62,7 +62,8 @@ class Batch:
         self.data, self.bounds = text_bytes(texts)
         size = len(self.data)
         padded = np.concatenate([self.data, np.zeros(LENGTH + WINDOW + 32, np.uint8)])
-        winner, codes = np.full(size + 1, -1, np.int64), np.empty(size, np.uint64)
+        winner = np.full(size + 1, -1, np.int32 if size < 1 << 31 else np.int64)
+        codes = np.empty(size, np.uint64)
         places = np.arange(_BLOCK + WINDOW, dtype=np.uint64)
         for at in range(0, size, _BLOCK):
             end = min(size, at + _BLOCK)
@@ -78,7 +79,7 @@ class Batch:
         last = np.append(first[1:], size) - 1
         real = winner[first] >= 0 if len(first) else np.zeros(0, bool)
         first, last = first[real], last[real]
-        self.anchor = winner[first]
+        self.anchor = winner[first].astype(np.int64)
         self.farthest, self.nearest = self.anchor - first, self.anchor - last
         self.doc = ids[np.searchsorted(self.bounds, first, "right") - 1] if len(first) else np.zeros(0, np.int64)
         code = mix(codes[self.anchor])

@@ -205,6 +205,20 @@ def test_neighbours_over_many_cells_equal_brute_force(spark):
         assert found[key] == {t[0] for t in nearest}, key
 
 
+def test_approximate_neighbours_agree_with_brute_force_over_many_cells(spark):
+    rng = np.random.default_rng(11)
+    x, y, asked = rng.normal(size=(3000, 7)), rng.integers(0, 2, 3000), rng.normal(size=(300, 7))
+    got = {r["asin"]: r["prediction"] for r in nb.approx_knn_predict(
+        _frame(spark, x, y, "t"), _frame(spark, asked, np.zeros(300), "q").select("asin", "features"), 7, cell_rows=50).collect()}
+    agree = 0
+    for i, q in enumerate(asked):
+        distance = np.sqrt(((x - q) ** 2).sum(axis=1))
+        near = np.argsort(distance)[:7]
+        votes = np.bincount(y[near], 1 / distance[near], 2)
+        agree += got[f"q{i:04d}"] == int(votes[1] > votes[0])
+    assert len(got) == 300 and agree >= 285
+
+
 def test_positions_are_distinct(spark):
     from reviewlens.operators.ordering import with_position
     rows = spark.range(60_000).select(F.xxhash64("id").alias("key"), F.col("id").alias("extra"))

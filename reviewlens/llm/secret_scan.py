@@ -2,7 +2,7 @@
 
 Passwords after an assignment, access keys and long hexadecimal strings are
 found by pattern. Other tokens that mix letters and digits are judged by how
-random they look: an encoding is inferred from their characters, and uniformity
+random they look: an encoding is inferred from their letters and digits, and uniformity
 of its alphabet (chi-squared), runs about the middle and serial correlation are
 tested. The tests' joint p-value says how unlikely a truly random string is to
 look like this. A token is ordinary text if it is rejected as random with the
@@ -30,8 +30,14 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Tokens of 20 to 512 characters; shorter ones leave the tests without power, longer ones are data.
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,512}={0,2}(?![A-Za-z0-9+/_=-])")
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
-ENCODINGS = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
-             "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_")
+#: Letters from common to rare, so that words crowd into the first bins of an alphabet; random strings don't.
+LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
+#: Alphabets from narrow to wide; a token is tested against the first that holds its letters and digits.
+ENCODINGS = ("0123456789abcdef", "0123456789ABCDEF", LETTERS.upper() + "234567", LETTERS.upper() + "0123456789",
+             LETTERS + "0123456789", LETTERS + LETTERS.upper() + "0123456789")
+SEPARATORS = re.compile(r"[^A-Za-z0-9]+")
+#: Letters and digits that a token needs for the tests to have power; ruled lines have fewer.
+LEAST_TESTED = 16
 DISCOVERY_RATE = 0.05
 TYPICAL_LENGTH = 40
 #: Steps of log10(p) by which p-values are counted, and the least value told apart.
@@ -46,9 +52,10 @@ def _chi_squared_tail(x: float, freedom: int) -> float:
 
 def randomness(token: str) -> float:
     """Joint p-value of the battery under the hypothesis that ``token`` is random in its encoding."""
-    body = token.rstrip("=")
-    alphabet = next((a for a in ENCODINGS if set(body) <= set(a)), ENCODINGS[-1])
-    values = np.array([alphabet.index(c) for c in body])
+    body = SEPARATORS.sub("", token)
+    alphabet = next(a for a in ENCODINGS if set(body) <= set(a))
+    place = {c: i for i, c in enumerate(alphabet)}
+    values = np.array([place[c] for c in body])
     n, size = len(values), len(alphabet)
     bins = max(2, min(size, n // 5))
     seen = np.bincount(values * bins // size, minlength=bins)
@@ -76,7 +83,7 @@ def _weighted(token: str) -> float:
 
 
 def _tokens(text: str):
-    return (m for m in TOKEN.finditer(text) if MIXED.match(m[0]))
+    return (m for m in TOKEN.finditer(text) if MIXED.match(m[0]) and len(SEPARATORS.sub("", m[0])) >= LEAST_TESTED)
 
 
 def ordinary_below(docs: DataFrame, text: str = "text", rate: float = DISCOVERY_RATE) -> float:

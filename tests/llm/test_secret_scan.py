@@ -37,11 +37,25 @@ def test_random_tokens_are_found_and_names_are_not(documents):
     rng = random.Random(9)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     tokens = ["".join(rng.choices(letters, k=44)) for _ in range(60)]
-    names = ["zzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzz1", "0000000000-1111111111-2222222222-a", "xyzxyzxyzxyzxyzxyzxyzxyzxyzxyzxyz123123123"] * 20
+    names = ["zzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzz1", "0000000000-1111111111-2222222222-a", "xyzxyzxyzxyzxyzxyzxyzxyzxyzxyzxyz123123123"] * 20 + ["-" * 30 + "a1"]
     rows = list(enumerate([f"see {t} here" for t in tokens + names]))
     found = {r.doc_id: r.spans for r in secret_scan.find_secrets(documents(rows)).collect()}
     assert sum("random:4:48" in found[i] for i in range(60)) >= 54
-    assert not any(found[i] for i in range(60, 120))
+    assert not any(found[i] for i in range(60, 121))
+
+
+def test_random_tokens_of_every_encoding_are_found(documents):
+    rng = random.Random(10)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    kinds = {"upper hex": (digits + "ABCDEF", 32), "base32": (upper + "234567", 32), "upper": (upper + digits, 40), "lower": (lower + digits, 40),
+             "base64": (upper + lower + digits + "+/", 44), "url": (upper + lower + digits + "-_", 43)}
+    tokens = [(kind, "".join(rng.choices(letters, k=n))) for kind, (letters, n) in kinds.items() for _ in range(50)]
+    for letters in (digits + "abcdef", digits + "ABCDEF"):
+        tokens += [("parted", "-".join("".join(rng.choices(letters, k=n)) for n in (8, 4, 4, 4, 12))) for _ in range(25)]
+    rows = list(enumerate(f"see {t} here" for _, t in tokens))
+    found = {r.doc_id: r.spans for r in secret_scan.find_secrets(documents(rows)).collect()}
+    for kind in [*kinds, "parted"]:
+        assert sum(f":4:{4 + len(t)}" in found[i] for i, (k, t) in enumerate(tokens) if k == kind) >= 45, kind
 
 
 def test_masking(documents):

@@ -1,13 +1,13 @@
 """Secrets in texts: fixed credential patterns, and strings that pass a battery of randomness tests.
 
 Passwords after an assignment, access keys and long hexadecimal strings are
-found by pattern. Other tokens that mix letters and digits are judged by how
-random they look: an encoding is inferred from their letters and digits, and uniformity
+found by pattern. Other long tokens with letters are judged by how random they
+look: an encoding is inferred from their letters and digits, and uniformity
 of its alphabet (chi-squared), runs about the middle and serial correlation are
 tested. The tests' joint p-value says how unlikely a truly random string is to
 look like this. A token is ordinary text if it is rejected as random with the
-false-discovery rate held over all tokens of the corpus; longer tokens, on
-which the tests have more power, get more weight. What is left counts as secret.
+false-discovery rate held over all tokens of the corpus; short tokens, on
+which the tests have less power, get less weight. What is left counts as secret.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_LENGTH = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Tokens of 20 to 512 characters; shorter ones leave the tests without power, longer ones are data.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,512}={0,2}(?![A-Za-z0-9+/_=-])")
-MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+#: Tokens of 20 characters or more, with padding at their end; shorter ones leave the tests without power.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+LETTER = re.compile(r"[A-Za-z]")
 #: Letters from common to rare, so that words crowd into the first bins of an alphabet; random strings don't.
 LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
 #: Alphabets from narrow to wide; a token is tested against the first that holds its letters and digits.
@@ -74,16 +74,22 @@ def randomness(token: str) -> float:
     serial = float((centred[1:] * centred[:-1]).sum()) / power if power else 1.0
     tails.append(erfc(abs(serial + 1 / n) * sqrt(n) / sqrt(2)))
     half = -sum(log(max(p, 1e-300)) for p in tails)  # half of Fisher's statistic; six degrees of freedom
-    return min(1.0, exp(-half) * (1 + half + half ** 2 / 2))
+    joint = exp(-half) * (1 + half + half ** 2 / 2)
+    digits = sum(c.isdigit() for c in alphabet)
+    no_digit = 1.0 if any(c.isdigit() for c in body) else (1 - digits / size) ** n  # as in long words
+    return min(1.0, 2 * joint, 2 * no_digit)
 
 
 def _weighted(token: str) -> float:
-    """log10 of the p-value over the token's weight, by which long tokens are rejected more readily."""
-    return max(LEAST, log(max(randomness(token), 1e-300) * TYPICAL_LENGTH / len(token), 10))
+    """log10 of the p-value over the token's weight, by which short tokens are rejected less readily.
+
+    No weight is above 1: random tokens of any length would be rejected by it.
+    """
+    return max(LEAST, log(max(randomness(token), 1e-300) * TYPICAL_LENGTH / min(len(token), TYPICAL_LENGTH), 10))
 
 
 def _tokens(text: str):
-    return (m for m in TOKEN.finditer(text) if MIXED.match(m[0]) and len(SEPARATORS.sub("", m[0])) >= LEAST_TESTED)
+    return (m for m in TOKEN.finditer(text) if LETTER.search(m[0]) and len(SEPARATORS.sub("", m[0])) >= LEAST_TESTED)
 
 
 def ordinary_below(docs: DataFrame, text: str = "text", rate: float = DISCOVERY_RATE) -> float:

@@ -58,6 +58,24 @@ def test_random_tokens_of_every_encoding_are_found(documents):
         assert sum(f":4:{4 + len(t)}" in found[i] for i, (k, t) in enumerate(tokens) if k == kind) >= 45, kind
 
 
+def test_random_tokens_are_found_in_any_place_and_length(documents):
+    rng = random.Random(12)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    def token(n, alphabet=letters + "0123456789+/"):
+        return "".join(rng.choices(alphabet, k=n))
+    parts = [("AWS_SECRET_ACCESS_KEY=", token(40), ""), ("https://a.example/b?sig=", token(43), "&x=1"), ("client_key=", token(42), "=="),
+             ("", token(1600), ""), ("key ", token(24, letters), " end")] * 20
+    parts = [(a, token(len(t), letters if a == "key " else letters + "0123456789+/"), b) for a, t, b in parts]
+    words = ["internationalization", "MAXIMUM_CONNECTION_TIMEOUT=30", "/usr/local/share/documents/letters", "a-page-about-long-and-winding-gardens",
+             "getElementsByClassNameAndTitle", "Donaudampfschifffahrtsgesellschaft"] * 20
+    rows = list(enumerate(["".join(p) for p in parts] + words))
+    found = {r.doc_id: r.spans for r in secret_scan.find_secrets(documents(rows)).collect()}
+    for kind in range(5):
+        hits = [f"random:{len(a)}:{len(a + t) + (2 if b == '==' else 0)}" in found[i] for i, (a, t, b) in enumerate(parts) if i % 5 == kind]
+        assert sum(hits) >= 17, (kind, sum(hits))
+    assert not [rows[i][1] for i in range(len(parts), len(rows)) if found[i]]
+
+
 def test_masking(documents):
     docs = documents([(1, f"key {KEY} end"), (2, "plain"), (3, None), (4, "password=" + "ab" * 20 + " x")])
     masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}

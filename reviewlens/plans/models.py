@@ -28,6 +28,7 @@ from reviewlens.ml import selection as se
 from reviewlens.ml import trees as tr
 from reviewlens.ml import tuning as tu
 from reviewlens.operators import stats as st
+from reviewlens.operators.ordering import with_position
 from reviewlens.session import path_exists, work_path
 from reviewlens.sources import tables as tb
 
@@ -280,16 +281,25 @@ def grid_search_model(spark: SparkSession, folder: str, out: str | None = None)
         "trees int, depth int, min_split double, min_leaf int, cv_f1 double, test_f1 double")
 
 
+def _first_rows(rows: DataFrame, order: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows that come first by ``u`` and ``asin``, left in their partitions; ``order`` has every row's position."""
+    last = order.where(F.col("position") == n - 1).first()
+    if last is None:
+        return rows
+    return rows.where((F.col("u") < last["u"]) | (F.col("u") == last["u"]) & (F.col("asin") <= last["asin"]))
+
+
 def halving_search_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Successive halving: all settings on a small nested sample, then the best
     third on three times the rows, until one setting remains or rows run out."""
     m, train, test = _halves(spark, folder)
     n = train.count()
     ranked = train.drop("side").withColumn("u", F.xxhash64(F.lit("halving"), "asin"))
+    order = with_position(ranked.select("u", "asin"), ["u", "asin"]).cache()
     settings = tu.grid_settings()
     log = []
     for rnd, (cand, rows) in enumerate(tu.halving_rounds(n, len(settings))):
-        subset = ranked.orderBy("u", "asin").limit(rows)
+        subset = _first_rows(ranked, order, rows)
         folds = m.together(ev.stratified_folds(subset, 10)).cache()
         scores = tu.score_settings(folds, settings[:cand] if rnd == 0 else settings)
         scores.sort(key=lambda s: (-s["cv_f1"], s["min_split"], s["trees"], s["depth"], s["min_leaf"]))

@@ -219,6 +219,17 @@ def test_approximate_neighbours_agree_with_brute_force_over_many_cells(spark):
     assert len(got) == 300 and agree >= 285
 
 
+def test_nested_samples_stay_in_their_partitions(spark):
+    from reviewlens.operators.ordering import with_position
+    from reviewlens.plans.models import _first_rows
+    rows = spark.range(0, 5000, 1, 4).select(F.col("id").cast("string").alias("asin"), (F.xxhash64("id") % 1000).alias("u"))
+    order = with_position(rows, ["u", "asin"]).cache()
+    for n in (1, 700, 2100, 5000):
+        sample = _first_rows(rows, order, n)
+        assert {r.asin for r in sample.collect()} == {r.asin for r in rows.orderBy("u", "asin").limit(n).collect()}
+    assert _first_rows(rows, order, 700).select(F.spark_partition_id()).distinct().count() == 4
+
+
 def test_positions_are_distinct(spark):
     from reviewlens.operators.ordering import with_position
     rows = spark.range(60_000).select(F.xxhash64("id").alias("key"), F.col("id").alias("extra"))

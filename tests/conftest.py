@@ -1,16 +1,9 @@
-import math
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from reviewlens.session import build_session  # noqa: E402
-
-TABLES = ["reviews", "products", "review_feed", "valence_terms", "valence_modifiers",
-          "stop_words", "lemma_forms"]
+from reviewlens.session import build_session
 
 
 def data_dir(sf: str) -> str:
@@ -35,40 +28,3 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_dir("sf0.001")
-
-
-def duck(folder: str):
-    import duckdb
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "toArray"):
-        return tuple(_norm(float(x)) for x in v.toArray())
-    return v
-
-
-def spark_rows(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(con, sql):
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, con, sql):
-    got, want = spark_rows(df), duck_rows(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    for a, b in zip(got, want):
-        assert a == b, (a, b)

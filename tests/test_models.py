@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from sql_results import assert_same, duck
 from reviewlens.ml import ensembles as en
 from reviewlens.ml import evaluation as ev
 from reviewlens.ml import models as md

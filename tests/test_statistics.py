@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from sql_results import assert_same, duck
 from reviewlens.plans import statistics as S
 
 CASES = [

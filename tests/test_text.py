@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from sql_results import assert_same, duck
 from reviewlens.functions import sentiment as sm
 from reviewlens.functions import text as tx
 from reviewlens.operators import text as to

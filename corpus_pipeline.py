@@ -47,8 +47,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing.pack(packing.token_pieces(docs, bpe.default_vocabulary()))
+    """The token ids of every piece of every document, with its place in sequences of 2048 tokens."""
+    return packing.pack(packing.token_pieces(docs, bpe.default_vocabulary(), with_ids=True))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

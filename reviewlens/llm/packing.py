@@ -29,35 +29,37 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
-                 key: str = "doc_id", text: str = "text") -> DataFrame:
+                 key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
     """Encode whole texts, end each with the separator id and cut what is longer than ``capacity``.
 
-    Returns ``key``, ``piece`` (from 0), ``start``, ``length`` and ``ids_crc32``.
+    Returns ``key``, ``piece`` (from 0), ``start``, ``length`` and ``ids_crc32``. With ``with_ids``,
+    ``token_ids`` holds each piece's ids as little-endian 32-bit integers, too.
     A null or empty text is a piece that holds the separator alone. Repeated
     rows are packed again. Other columns are left out.
     """
     spec = read_vocabulary(vocabulary)
+    names = [key, "piece", "start", "length", "ids_crc32"] + ["token_ids"] * with_ids
 
     def run(batches):
         bpe = shared(spec)
         for batch in batches:
             done = 0
             for texts in in_batches(x.as_py() for x in batch.column(1)):
-                rows = []
+                rows, kept = [], []
                 for i, ids in enumerate(bpe.encode(texts), done):
                     ids = np.append(ids, SEPARATOR_ID).astype("<u4")
-                    rows += [(i, p, at, min(capacity, len(ids) - at), zlib.crc32(ids[at:at + capacity].tobytes()))
-                             for p, at in enumerate(range(0, len(ids), capacity))]
+                    pieces = [(at, ids[at:at + capacity].tobytes()) for at in range(0, len(ids), capacity)]
+                    rows += [(i, p, at, len(part) // 4, zlib.crc32(part)) for p, (at, part) in enumerate(pieces)]
+                    kept += [part for _, part in pieces] if with_ids else []
                 done += len(texts)
                 row, piece, start, length, crc = (np.array(c, np.int64) for c in zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)),
-                     pa.array(start), pa.array(length), pa.array(crc)],
-                    names=[key, "piece", "start", "length", "ids_crc32"])
+                columns = [batch.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)),
+                           pa.array(start), pa.array(length), pa.array(crc), pa.array(kept, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns[:len(names)], names=names)
         bpe.forget_words()
 
     rows = docs.select(F.col(key), F.col(text))
-    return rows.mapInArrow(run, f"`{key}` {rows.schema[0].dataType.simpleString()}, {PIECES}")
+    return rows.mapInArrow(run, f"`{key}` {rows.schema[0].dataType.simpleString()}, {PIECES}" + ", token_ids binary" * with_ids)
 
 
 def plan_places(counts: dict[int, int], capacity: int = CAPACITY) -> pd.DataFrame:

@@ -15,6 +15,7 @@ def test_every_kept_document_is_packed(spark, sf0001):
     assert 200 > kept["quality classifier"] > kept["n-gram Jaccard join"] >= kept["suffix-array dedup"] == kept["secret scans"] > 100
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == docs.count()
+    assert packed.where("octet_length(token_ids) <> 4 * length or crc32(token_ids) <> ids_crc32").count() == 0
 
 
 def test_odd_rows_pass(spark, data_folder):

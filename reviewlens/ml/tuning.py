@@ -1,12 +1,8 @@
 """Hyper-parameter search for the product forest.
 
-The tree-count axis is scored from nested sub-forests: one forest with the
-largest tree count is fitted per (depth, min leaf, fold), and the first T of its
-trees form a T-tree random forest, whose class-1 probability is the mean of
-those trees' probabilities. MLlib has no minimum-rows-to-split setting, so the
-minimum split share cannot change a forest; settings that differ only in it get
-the same score and ties go to the smallest share. Independent fits are
-submitted from driver threads so the cluster runs them concurrently.
+A forest that was grown deeper, with more trees or without a minimum split share holds
+every smaller one, so one fit per fold and leaf size scores all other axes in one pass.
+Independent fits are submitted from driver threads so the cluster runs them concurrently.
 """
 
 from __future__ import annotations
@@ -15,11 +11,10 @@ import itertools
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.ml import models as md
+from reviewlens.ml.forest import ForestClassifier, confusion_counts, split_rows
 
 GRID = {
     "trees": [30, 40, 50, 60],
@@ -34,28 +29,6 @@ def _f1(tp, fp, fn):
     return 2 * tp / d if d else 0.0
 
 
-def subforest_counts(model, held: DataFrame, sizes: list[int]) -> dict[int, tuple[int, int, int]]:
-    """(tp, fp, fn) on ``held`` for the sub-forests of the first T trees."""
-    trees = model.trees
-    df = held.select("features", "label")
-    cols = []
-    for i, tree in enumerate(trees[:max(sizes)]):
-        tree = tree.copy()
-        tree.setPredictionCol(f"pd{i}").setProbabilityCol(f"pr{i}").setRawPredictionCol(f"rw{i}")
-        df = tree.transform(df)
-        df = df.withColumn(f"p{i}", vector_to_array(F.col(f"pr{i}"))[1]).drop(f"pd{i}", f"pr{i}", f"rw{i}")
-        cols.append(f"p{i}")
-    aggs = []
-    for t in sizes:
-        mean = sum((F.col(c) for c in cols[:t]), F.lit(0.0)) / F.lit(float(t))
-        pred = mean > 0.5
-        y = F.col("label") == 1
-        aggs += [F.count_if(pred & y).alias(f"tp{t}"), F.count_if(pred & ~y).alias(f"fp{t}"),
-                 F.count_if(~pred & y).alias(f"fn{t}")]
-    row = df.agg(*aggs).first()
-    return {t: (row[f"tp{t}"], row[f"fp{t}"], row[f"fn{t}"]) for t in sizes}
-
-
 def grid_settings(grid: dict = GRID) -> list[dict]:
     keys = ["trees", "depth", "min_split", "min_leaf"]
     return [dict(zip(keys, v)) for v in itertools.product(*[grid[k] for k in keys])]
@@ -63,31 +36,27 @@ def grid_settings(grid: dict = GRID) -> list[dict]:
 
 def score_settings(train_folds: DataFrame, settings: list[dict], parallelism: int = 8) -> list[dict]:
     """Mean fold F1 (class 1 positive) of each setting over ``train_folds.fold``."""
-    folds = sorted(r[0] for r in train_folds.select("fold").distinct().collect())
-    shapes: dict[tuple, set] = {}
-    for s in settings:
-        shapes.setdefault((s["depth"], s["min_leaf"]), set()).add(s["trees"])
-    jobs = [(shape, f) for shape in shapes for f in folds]
+    rows = {r["fold"]: r["count"] for r in train_folds.groupBy("fold").count().collect()}
+    trees = sorted({s["trees"] for s in settings})
+    limits = sorted({(s["depth"], s["min_split"]) for s in settings})
+    jobs = [(leaf, fold) for leaf in sorted({s["min_leaf"] for s in settings}) for fold in sorted(rows)]
 
     def run(job):
-        (depth, leaf), f = job
-        sizes = sorted(shapes[(depth, leaf)])
-        fit_on = train_folds.where(F.col("fold") != f)
-        held = train_folds.where(F.col("fold") == f)
-        model = md.random_forest(max(sizes), depth=depth, min_leaf=leaf).fit(fit_on)
-        return job, subforest_counts(model, held, sizes)
-
+        leaf, fold = job
+        grown = ForestClassifier(trees=trees[-1], depth=limits[-1][0], minLeaf=leaf, minSplit=min(m for _, m in limits)).fit(
+            train_folds.where(F.col("fold") != fold))
+        n = sum(rows.values()) - rows[fold]
+        counts = confusion_counts(grown.forest, train_folds.where(F.col("fold") == fold), trees,
+                                  [(depth, split_rows(share, n)) for depth, share in limits])
+        return {(t, *limit, leaf): _f1(*counts[i, j].tolist()) for i, limit in enumerate(limits) for j, t in enumerate(trees)}
+
+    found: dict[tuple, list] = {}
     with ThreadPoolExecutor(parallelism) as pool:
-        results = list(pool.map(run, jobs))
-    per: dict[tuple, list] = {}
-    for ((depth, leaf), f), counts in results:
-        for t, c in counts.items():
-            per.setdefault((t, depth, leaf), []).append(_f1(*c))
-    out = []
-    for s in settings:
-        scores = per[(s["trees"], s["depth"], s["min_leaf"])]
-        out.append({**s, "cv_f1": sum(scores) / len(scores)})
-    return out
+        for scores in pool.map(run, jobs):
+            for setting, score in scores.items():
+                found.setdefault(setting, []).append(score)
+    means = {setting: sum(scores) / len(scores) for setting, scores in found.items()}
+    return [{**s, "cv_f1": means[s["trees"], s["depth"], s["min_split"], s["min_leaf"]]} for s in settings]
 
 
 def best_setting(scores: list[dict]) -> dict:
@@ -96,13 +65,9 @@ def best_setting(scores: list[dict]) -> dict:
 
 
 def holdout_f1(train: DataFrame, test: DataFrame, setting: dict) -> float:
-    model = md.random_forest(setting["trees"], depth=setting["depth"],
-                             min_leaf=setting["min_leaf"]).fit(train)
-    p = vector_to_array(F.col("probability"))[1] > 0.5
-    y = F.col("label") == 1
-    r = model.transform(test).agg(F.count_if(p & y).alias("tp"), F.count_if(p & ~y).alias("fp"),
-                                  F.count_if(~p & y).alias("fn")).first()
-    return _f1(r["tp"], r["fp"], r["fn"])
+    model = ForestClassifier(trees=setting["trees"], depth=setting["depth"], minLeaf=setting["min_leaf"],
+                             minSplit=setting["min_split"]).fit(train)
+    return _f1(*confusion_counts(model.forest, test, [setting["trees"]], [(None, 0)]).ravel().tolist())
 
 
 def halving_rounds(n_rows: int, n_candidates: int, factor: int = 3, min_rows: int = 40) -> list[tuple[int, int]]:

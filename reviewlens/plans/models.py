@@ -27,6 +27,8 @@ from reviewlens.ml import neighbors as nb
 from reviewlens.ml import selection as se
 from reviewlens.ml import trees as tr
 from reviewlens.ml import tuning as tu
+from reviewlens.ml import validation as va
+from reviewlens.ml.forest import ForestClassifier
 from reviewlens.operators import stats as st
 from reviewlens.operators.ordering import with_position
 from reviewlens.session import path_exists, work_path
@@ -121,7 +123,7 @@ def gradient_boosting_model(spark: SparkSession, folder: str) -> DataFrame:
 def random_forest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Forest of 100 entropy trees on the raw statistics; class-1 probability."""
     m = _matrices(spark, folder, shift=None)
-    return md.scored(md.random_forest(100).fit(m.train), m.score)
+    return md.scored(ForestClassifier().fit(m.train), m.score)
 
 
 def knn_predictions(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
@@ -158,7 +160,7 @@ def random_fourier_features(spark: SparkSession, folder: str, d: int = 100, gamm
 def product_classifier() -> Pipeline:
     return Pipeline(stages=[
         fe.assembler(ag.SEVEN),
-        md.random_forest(100).setLabelCol("awesomeness"),
+        ForestClassifier(labelCol="awesomeness"),
     ])
 
 
@@ -199,7 +201,7 @@ class open_text:
 def train_product_classifier(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Fit and save the final classifier; return its feature importances."""
     model = fit_product_classifier(spark, folder, path or work_path(spark, "models", "product_forest"))
-    imp = model.stages[-1].featureImportances.toArray()
+    imp = model.stages[-1].forest.importances(len(ag.SEVEN))
     return spark.createDataFrame([(n, float(v)) for n, v in zip(ag.SEVEN, imp)],
                                  "feature string, importance double")
 
@@ -267,6 +269,34 @@ def _halves(spark: SparkSession, folder: str):
     return m, split.where(F.col("side") == "train"), split.where(F.col("side") == "test")
 
 
+def select_product_model(spark: SparkSession, folder: str, model_path: str | None = None,
+                         out: str | None = None) -> DataFrame:
+    """Compare all product classifiers on the same ten folds of the training half, each with its own
+    scaling. The one with the largest mean F1 is saved, scaling included; every candidate is also
+    fitted on the whole half and scored on the other one. Per-fold metrics are written."""
+    m = _matrices(spark, folder, shift=None)
+    split = ev.holdout_split(m.train, 2, 0.5).cache()
+    train, test = (split.where(F.col("side") == side).drop("side") for side in ("train", "test"))
+    candidates = va.product_candidates()
+    folds = m.together(ev.stratified_folds(train, 10)).cache()
+    target, n = out or work_path(spark, "model_comparison"), train.count()
+
+    def whole(candidate):
+        fitted = candidate.fit(train, n)
+        return fitted, va.metrics(fitted, test)["f1"]
+
+    with ThreadPoolExecutor(4) as pool:  # beside the fits in folds
+        refits = pool.map(whole, candidates)
+        spark.createDataFrame(va.validate(folds, candidates)).write.mode("overwrite").parquet(target)
+        fitted = dict(zip([(c.model, c.setting) for c in candidates], refits))
+    means = spark.read.parquet(target).groupBy("model", "setting").agg(*[F.avg(c).alias(c) for c in va.METRICS]).collect()
+    best = min(means, key=lambda r: (-r["f1"], r["model"], r["setting"]))
+    md.save(fitted[best["model"], best["setting"]][0], model_path or work_path(spark, "models", "selected"))
+    rows = [(r["model"], r["setting"], *[r[c] for c in va.METRICS], fitted[r["model"], r["setting"]][1], r is best) for r in means]
+    return spark.createDataFrame(rows, "model string, setting double, f1 double, accuracy double, precision double, "
+                                       "recall double, test_f1 double, chosen boolean")
+
+
 def grid_search_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ten-fold grid search of the forest on the training half; the best setting
     is refitted on the half and scored on the other half."""

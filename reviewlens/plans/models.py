@@ -31,7 +31,7 @@ from reviewlens.ml import validation as va
 from reviewlens.ml.forest import ForestClassifier
 from reviewlens.operators import stats as st
 from reviewlens.operators.ordering import with_position
-from reviewlens.session import path_exists, work_path
+from reviewlens.session import learnt_once, path_exists, work_path, write_text
 from reviewlens.sources import tables as tb
 
 
@@ -171,33 +171,10 @@ def _scoring_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def fit_product_classifier(spark: SparkSession, folder: str, path: str) -> PipelineModel:
     model = product_classifier().fit(_matrices(spark, folder, shift=None).train.drop("features", "label"))
     model.write().overwrite().save(path)
-    with open_text(spark, f"{path}/features.json") as out:
-        out.write(json.dumps({"statistics": ag.SEVEN, "label": "awesomeness"}))
+    write_text(spark, f"{path}/features.json", json.dumps({"statistics": ag.SEVEN, "label": "awesomeness"}))
     return model
 
 
-class open_text:
-    """Write a small text file on the shared file system (local or Hadoop)."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path, self.parts = spark, path, []
-
-    def __enter__(self):
-        return self
-
-    def write(self, text: str):
-        self.parts.append(text)
-
-    def __exit__(self, *exc):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        stream = fs.create(p, True)
-        stream.write(bytearray("".join(self.parts).encode("utf-8")))
-        stream.close()
-        return False
-
-
 def train_product_classifier(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Fit and save the final classifier; return its feature importances."""
     model = fit_product_classifier(spark, folder, path or work_path(spark, "models", "product_forest"))
@@ -213,10 +190,14 @@ def _predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def score_test_products(spark: SparkSession, folder: str, model_path: str | None = None,
                         out: str | None = None) -> DataFrame:
     """Load the saved classifier, score every unlabelled product and write
-    asin and predictions as JSON (null for products without reviews)."""
-    path = model_path or work_path(spark, "models", "product_forest")
-    if not path_exists(spark, f"{path}/metadata"):
+    asin and predictions as JSON (null for products without reviews). Without
+    ``model_path``, a classifier that was fitted on the same rows before is used again."""
+    def learn(path: str) -> None:
         fit_product_classifier(spark, folder, path)
+
+    path = model_path or learnt_once(spark, "product_forest", [tb.reviews(spark, folder), tb.products(spark, folder)], learn)
+    if not path_exists(spark, f"{path}/metadata"):
+        learn(path)
     model = PipelineModel.load(path)
     pred = _predictions(model, _scoring_matrix(spark, folder))
     result = st.unlabelled_products(tb.products(spark, folder)).join(pred, "asin", "left").select(

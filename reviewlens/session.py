@@ -7,10 +7,13 @@ laptop or a test) is a private folder created and registered.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -68,3 +71,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file on the file system that holds the path."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def learnt_once(spark: SparkSession, name: str, inputs: Sequence[DataFrame], learn: Callable[[str], None]) -> str:
+    """The folder of a model learnt from these tables: an earlier run's if their rows are the same, otherwise a new one.
+
+    ``learn`` writes the model to the folder that it is given. Only when it is complete does a
+    small file, named for the contents of the tables, begin to point to it.
+    """
+    sums = [rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first() for rows in inputs]
+    key = hashlib.sha256(repr([tuple(map(str, s)) for s in sums]).encode()).hexdigest()[:32]
+    pointer = f"{checkpoint_root(spark).rstrip('/')}/models/{name}/{key}.path"
+    if path_exists(spark, pointer):
+        return read_text(spark, pointer)
+    path = work_path(spark, "models", name)
+    learn(path)
+    write_text(spark, pointer, path)
+    return path

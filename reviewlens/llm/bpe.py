@@ -17,7 +17,6 @@ import ctypes
 import heapq
 import json
 import os
-import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -27,12 +26,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import normalizers
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: White space as the vocabulary's own pattern sees it (Unicode's White_Space).
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Control characters at which Python splits words although they are no white space.
 CONTROL_SEPARATORS = regex.compile("[\x1c-\x1f]")
+#: Composes marks by the same Unicode data as the vocabulary's tokenizer; Python's own data is newer.
+COMPOSED = normalizers.NFC()
 LIBC = ctypes.CDLL(None)
 NEVER = np.iinfo(np.int64).max
 #: Words kept per task before the memory is emptied, and characters per inner batch.
@@ -311,7 +313,7 @@ class WordBpe:
         """Encode new white-space separated chunks and keep their ids."""
         joined = "\n".join(chunks)
         if not joined.isascii():
-            joined = unicodedata.normalize("NFC", joined)
+            joined = COMPOSED.normalize_str(joined)
         words = self.word_pattern.findall(_lower(joined) + "\n")
         known = {w: i for i, w in enumerate(dict.fromkeys(["\n", *words]))}
         codes = np.fromiter(map(known.__getitem__, words), np.int64, len(words))

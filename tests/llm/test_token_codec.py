@@ -37,6 +37,12 @@ def test_codec_equals_tokenizer_on_odd_texts(spark, documents, tokenizer):
     check(spark, documents(rows), rows, tokenizer)
 
 
+def test_codec_equals_tokenizer_on_rare_marks(spark, documents, tokenizer):
+    """Marks that newer Unicode data puts in another order than the tokenizer does."""
+    rows = list(enumerate(f"a{x}{y}b \u0d15{y}{x}" for x in "\u07fd\u0d3c\u0316" for y in "\u0301\u0323\u07fd"))
+    check(spark, documents(rows), rows, tokenizer)
+
+
 def test_codec_equals_tokenizer_on_stored_documents(spark, tokenizer, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     check(spark, docs, [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], tokenizer)

@@ -85,14 +85,16 @@ class Ledger:
 
     def split(self, parsed: DataFrame, batch_id: int) -> DataFrame:
         """Flag ``repeat`` on lines seen before (earlier batch or smaller seq
-        within this batch), then record this batch's first copies."""
+        within this batch), then record this batch's first copies. A copy that arrives
+        later but was numbered first has the number it ``supersedes``."""
         spark = parsed.sparkSession
         earlier = read_batches(spark, self.root, self.SCHEMA, before=batch_id).select(
-            F.struct("h1", "h2").alias("key")).distinct().withColumn("old", F.lit(True))
+            F.struct("h1", "h2").alias("key"), "seq").groupBy("key").agg(F.min("seq").alias("old"))
         first = parsed.groupBy("key").agg(F.min("seq").alias("first_seq"))
         flagged = parsed.join(first, "key").join(earlier, "key", "left")
         flagged = flagged.withColumn("repeat", F.col("old").isNotNull() | (F.col("seq") != F.col("first_seq")))
-        fresh = flagged.where(~F.col("repeat")).select(F.col("key.h1"), F.col("key.h2"), "seq")
+        flagged = flagged.withColumn("supersedes", F.when((F.col("seq") == F.col("first_seq")) & (F.col("seq") < F.col("old")), F.col("old")))
+        fresh = flagged.where(~F.col("repeat") | F.col("supersedes").isNotNull()).select(F.col("key.h1"), F.col("key.h2"), "seq")
         fresh.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
         return flagged.drop("old", "first_seq")
 
@@ -104,20 +106,24 @@ STORE_SCHEMA = ("seq bigint, arrived_at timestamp, asin string, reviewerID strin
 
 def ingest_stream(stream: DataFrame, root: str) -> DataFrame:
     """Turn arriving lines into review rows: invalid lines go to quarantine,
-    redeliveries are dropped, each new review is appended exactly once."""
+    redeliveries are dropped, each new review is appended exactly once. Of all copies
+    of a line the one with the smallest seq counts, also if it arrives last."""
     spark = stream.sparkSession
     ledger = Ledger(root)
 
     def handle(batch: DataFrame, batch_id: int):
         parsed = ledger.split(fd.with_parsed(batch), batch_id).cache()
         fd.rejects(parsed).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-        rows = parsed.where(~F.col("repeat") & F.col("reason").isNull())
+        rows = parsed.where((~F.col("repeat") | F.col("supersedes").isNotNull()) & F.col("reason").isNull())
+        parsed.where("supersedes is not null").select(F.col("supersedes").alias("seq")).write.mode("overwrite").parquet(
+            f"{root}/superseded/batch={batch_id}")
         rows.select(*fd.FEED_REVIEW_COLUMNS, "votes").write.mode("overwrite").parquet(
             f"{root}/rows/batch={batch_id}")
         parsed.unpersist()
 
     run_batches(stream, f"{root}/checkpoint", handle)
-    return read_batches(spark, f"{root}/rows", STORE_SCHEMA)
+    superseded = read_batches(spark, f"{root}/superseded", "seq bigint")
+    return read_batches(spark, f"{root}/rows", STORE_SCHEMA).join(superseded, "seq", "left_anti")
 
 
 def _utc_day(seconds: Column) -> Column:

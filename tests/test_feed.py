@@ -78,6 +78,17 @@ def test_stream_equals_batch_and_survives_restart(spark, sf001, tmp_path):
     assert stream == batch
 
 
+def test_the_first_numbered_copy_counts_even_if_it_arrives_last(spark, tmp_path):
+    # Made-up feed lines; each batch delivers the same review under other numbers.
+    line, other = '{"asin": "a", "reviewText": "same"}', '{"asin": "b"}'
+    landing, root = tmp_path / "landing", str(tmp_path / "stream")
+    for name, rows in (("1", [(7, line), (9, line), (8, other)]), ("2", [(5, line), (6, line)]), ("3", [(2, line), (10, other)])):
+        spark.createDataFrame([(seq, None, "s", text) for seq, text in rows],
+                              "seq long, arrived_at timestamp, source string, line string").coalesce(1).write.parquet(f"{landing}/part={name}")
+        got = sf.ingest_stream(sf.feed_stream(spark, f"{landing}/*"), root)
+        assert sorted(r["seq"] for r in got.collect()) == {"1": [7, 8], "2": [5, 8], "3": [2, 8]}[name]
+
+
 def test_merge_rerun_inserts_nothing(spark, sf0001, tmp_path):
     store = str(tmp_path / "store")
     a = P.merge_feed_into_reviews(spark, sf0001, store).count()

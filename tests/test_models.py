@@ -136,6 +136,13 @@ def test_boosting_and_bagging_score_every_row(spark, separable):
     assert bag.where((F.col("votes_for_1") < 0) | (F.col("votes_for_1") > 4)).count() == 0
 
 
+def test_bootstrap_draws_as_many_rows_however_they_are_partitioned(spark):
+    rows = spark.range(500).select(F.col("id").alias("position"), F.concat(F.lit("p"), "id").alias("asin"))
+    samples = [sorted(r["asin"] for r in en.bootstrap(rows.repartition(p), 500, seed).collect()) for p, seed in ((1, 3), (7, 3), (7, 4))]
+    assert [len(s) for s in samples] == [500] * 3 and samples[0] == samples[1] != samples[2]
+    assert 280 < len(set(samples[0])) < 350, "about 63% of the rows are drawn at least once"
+
+
 def test_gaussian_nb_matches_sql(spark, sf001):
     assert_same(M.gaussian_nb_model(spark, sf001), duck(sf001), M.GAUSSIAN_NB_MODEL_SQL)
 

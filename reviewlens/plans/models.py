@@ -250,34 +250,47 @@ def _halves(spark: SparkSession, folder: str):
     return m, split.where(F.col("side") == "train"), split.where(F.col("side") == "test")
 
 
-def select_product_model(spark: SparkSession, folder: str, model_path: str | None = None,
-                         out: str | None = None) -> DataFrame:
-    """Compare all product classifiers on the same ten folds of the training half, each with its own
-    scaling. The one with the largest mean F1 is saved, scaling included; every candidate is also
-    fitted on the whole half and scored on the other one. Per-fold metrics are written."""
-    m = _matrices(spark, folder, shift=None)
+def _compare(m: fe.Matrices, candidates: list[va.Candidate], model_path: str, out: str) -> list[tuple]:
+    """Validate candidates on ten folds of the training half and refit them on all of it; save the best by mean F1.
+
+    Returns model, setting, the mean metrics, F1 on the other half, and whether it is the best."""
     split = ev.holdout_split(m.train, 2, 0.5).cache()
     train, test = (split.where(F.col("side") == side).drop("side") for side in ("train", "test"))
-    candidates = va.product_candidates()
-    folds = m.together(ev.stratified_folds(train, 10)).cache()
-    target, n = out or work_path(spark, "model_comparison"), train.count()
+    folds, n = m.together(ev.stratified_folds(train, 10)).cache(), train.count()
 
     def whole(candidate):
         fitted = candidate.fit(train, n)
         return fitted, va.metrics(fitted, test)["f1"]
 
+    spark = train.sparkSession
     with ThreadPoolExecutor(4) as pool:  # beside the fits in folds
         refits = pool.map(whole, candidates)
-        spark.createDataFrame(va.validate(folds, candidates)).write.mode("overwrite").parquet(target)
+        spark.createDataFrame(va.validate(folds, candidates)).write.mode("overwrite").parquet(out)
         fitted = dict(zip([(c.model, c.setting) for c in candidates], refits))
-    means = spark.read.parquet(target).groupBy("model", "setting").agg(*[F.avg(c).alias(c) for c in va.METRICS]).collect()
+    means = spark.read.parquet(out).groupBy("model", "setting").agg(*[F.avg(c).alias(c) for c in va.METRICS]).collect()
     best = min(means, key=lambda r: (-r["f1"], r["model"], r["setting"]))
-    md.save(fitted[best["model"], best["setting"]][0], model_path or work_path(spark, "models", "selected"))
-    rows = [(r["model"], r["setting"], *[r[c] for c in va.METRICS], fitted[r["model"], r["setting"]][1], r is best) for r in means]
+    md.save(fitted[best["model"], best["setting"]][0], model_path)
+    return [(r["model"], r["setting"], *[r[c] for c in va.METRICS], fitted[r["model"], r["setting"]][1], r is best) for r in means]
+
+
+def select_product_model(spark: SparkSession, folder: str, model_path: str | None = None,
+                         out: str | None = None) -> DataFrame:
+    """Compare all product classifiers on the same ten folds, each with its own scaling. The
+    best one is saved, scaling included. Per-fold metrics are written."""
+    rows = _compare(_matrices(spark, folder, shift=None), va.product_candidates(),
+                    model_path or work_path(spark, "models", "selected"), out or work_path(spark, "model_comparison"))
     return spark.createDataFrame(rows, "model string, setting double, f1 double, accuracy double, precision double, "
                                        "recall double, test_f1 double, chosen boolean")
 
 
+def tune_kernel_svm(spark: SparkSession, folder: str, model_path: str | None = None, out: str | None = None) -> DataFrame:
+    """Choose kernel and penalty of the margin classifier by ten-fold F1; the best one is saved."""
+    rows = _compare(_matrices(spark, folder), va.kernel_candidates(),
+                    model_path or work_path(spark, "models", "kernel_svm"), out or work_path(spark, "kernel_comparison"))
+    return spark.createDataFrame([(r[0], r[1], r[2], r[-2], r[-1]) for r in rows],
+                                 "kernel string, C double, f1 double, test_f1 double, chosen boolean")
+
+
 def grid_search_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ten-fold grid search of the forest on the training half; the best setting
     is refitted on the half and scored on the other half."""

@@ -14,8 +14,10 @@ from pyspark.sql import types as T
 
 from reviewlens.functions import aggregates as ag
 from reviewlens.ml import evaluation as ev
+from reviewlens.operators import partial_stats as ps
 from reviewlens.operators import quality as qa
 from reviewlens.operators import stats as st
+from reviewlens.operators.drift import feature_drift
 from reviewlens.session import work_path
 from reviewlens.sources import tables as tb
 
@@ -27,7 +29,7 @@ _UPPER = "len(regexp_extract_all({c}, '[A-Z]')) / nullif(length({c}), 0)"
 _VOTES = "coalesce(TRY_CAST(replace(vote, ',', '') AS DOUBLE), 0)"
 
 
-def _stats_sql(names, where="", label_join="", label_cols=""):
+def _stats_sql(names, where="", label_join="", label_cols="", label_group="p.awesomeness"):
     exprs = {
         "review_count": "CAST(count(r.reviewerID) AS BIGINT)",
         "verified_share": "coalesce(count(CASE WHEN r.verified AND r.reviewerID IS NOT NULL THEN 1 END)"
@@ -42,7 +44,7 @@ def _stats_sql(names, where="", label_join="", label_cols=""):
     }
     cols = ",\n  ".join(f"{exprs[n]} AS {n}" for n in names)
     return (f"SELECT r.asin AS asin,\n  {cols}{label_cols}\nFROM reviews r {label_join}\n{where}"
-            f"GROUP BY r.asin{', p.awesomeness' if label_cols else ''}")
+            f"GROUP BY r.asin{', ' + label_group if label_cols else ''}")
 
 
 PRODUCT_REVIEW_STATS_SQL = _stats_sql(ag.NINE)
@@ -348,3 +350,47 @@ FROM rk JOIN cum ON cum.c = rk.awesomeness AND rk.r < cum.hi GROUP BY rk.asin, r
 def stratified_folds(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     m = st.training_matrix(tb.reviews(spark, folder), tb.products(spark, folder), ["review_count"])
     return ev.stratified_folds(m.select("asin", "awesomeness"), k)
+
+
+_MONTH = "date_trunc('month', make_timestamp({t}.unixReviewTime * 1000000))::DATE"
+_STATS_BY_MONTH = _stats_sql(
+    ag.SEVEN, label_join=f"JOIN (SELECT DISTINCT asin, {_MONTH.format(t='reviews')} AS month FROM reviews WHERE unixReviewTime IS NOT NULL) m "
+    f"ON m.asin = r.asin AND {_MONTH.format(t='r')} <= m.month",
+    label_cols=f",\n  m.month AS month, count(*) FILTER (WHERE {_MONTH.format(t='r')} = m.month)::BIGINT AS new_reviews", label_group="m.month")
+PRODUCT_STATS_HISTORY_SQL = f"SELECT asin, month, new_reviews, {', '.join(ag.SEVEN)} FROM ({_STATS_BY_MONTH})"
+
+
+def product_stats_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every product's statistics as they stood at each month's end, written as a table.
+
+    Models can be trained and tested on it without hindsight: later reviews never change an earlier month.
+    """
+    path = out or work_path(spark, "product_stats_history")
+    ps.statistics_history(tb.reviews(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+_ROUNDED = ", ".join(f"round({name}, 6)::DOUBLE AS {name}" for name in ag.SEVEN)
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH s AS (SELECT p.awesomeness IS NOT NULL AS known, {_ROUNDED}
+           FROM ({_stats_sql(ag.SEVEN)}) x JOIN products p ON p.asin = x.asin),
+v AS (""" + " UNION ALL ".join(f"SELECT '{name}' AS feature, known, {name} AS value FROM s" for name in ag.SEVEN) + """),
+c AS (SELECT a.feature, a.value, count(*) FILTER (WHERE b.known) AS k, count(*) FILTER (WHERE NOT b.known) AS u
+      FROM (SELECT DISTINCT feature, value FROM v) a JOIN v b ON b.feature = a.feature AND b.value <= a.value
+      GROUP BY a.feature, a.value)
+SELECT feature, max(k)::BIGINT AS labelled, max(u)::BIGINT AS unlabelled,
+  (SELECT avg(value) FROM v WHERE v.feature = c.feature AND known) AS labelled_mean,
+  (SELECT avg(value) FROM v WHERE v.feature = c.feature AND NOT known) AS unlabelled_mean,
+  max(abs(k / (SELECT nullif(count(*), 0) FROM s WHERE known) - u / (SELECT nullif(count(*), 0) FROM s WHERE NOT known))) AS distance
+FROM c GROUP BY feature"""
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How each review statistic is distributed among labelled products and among those to be scored.
+
+    Statistics are rounded to six places, so that equal products count as equal.
+    """
+    stats = st.product_statistics(tb.reviews(spark, folder), ag.SEVEN)
+    rounded = stats.select("asin", *[F.round(F.col(name).cast("double"), 6).alias(name) for name in ag.SEVEN])
+    known = tb.products(spark, folder).select("asin", F.col(st.LABEL).isNotNull().alias("labelled"))
+    return feature_drift(rounded.join(known, "asin"), ag.SEVEN)

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
-from reviewlens.functions.aggregates import SEVEN
-from reviewlens.operators.stats import product_statistics
+from reviewlens.operators import partial_stats as ps
 from reviewlens.sources import feed as fd
 from reviewlens.sources import tables as tb
 from reviewlens.session import path_exists
@@ -52,7 +51,7 @@ def run_batches(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame
     return query
 
 
-def _batch_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def _batch_paths(spark: SparkSession, root: str, kind: str = "batch") -> list[tuple[int, str]]:
     """(batch id, path) of the complete batch folders below ``root``."""
     if not path_exists(spark, root):
         return []
@@ -62,41 +61,101 @@ def _batch_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
+        if name.startswith(f"{kind}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
                 st.getPath(), "_SUCCESS")):
             out.append((int(name.split("=", 1)[1]), st.getPath().toString()))
     return sorted(out)
 
 
-def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    paths = [p for b, p in _batch_paths(spark, root) if before is None or b < before]
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    paths = [p for _, p in _batch_paths(spark, root)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
-class Ledger:
-    """Content keys of all lines seen in earlier batches (valid or not)."""
+class BatchTable:
+    """A table to which every batch adds one folder.
+
+    Once ``SNAPSHOT_BATCHES`` folders have gathered, ``merge`` (which must return the same
+    columns) sums all earlier rows up in a snapshot, so a batch never opens more folders than that.
+    """
+
+    SNAPSHOT_BATCHES = 20
+
+    def __init__(self, root: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self.root, self.schema, self.merge = root, schema, merge
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        path = f"{self.root}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return rows.sparkSession.read.schema(self.schema).parquet(path)
 
-    SCHEMA = "h1 bigint, h2 bigint, seq bigint"
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of all batches before this one."""
+        start, paths = 0, []
+        for upto, path in _batch_paths(spark, self.root, "snapshot"):
+            if upto <= batch_id:
+                start, paths = upto, [path]
+        paths += [path for b, path in _batch_paths(spark, self.root) if start <= b < batch_id]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self.schema).parquet(*paths)
+        if batch_id - start < self.SNAPSHOT_BATCHES:
+            return rows
+        snapshot = f"{self.root}/snapshot={batch_id}"
+        self.merge(rows).write.mode("overwrite").parquet(snapshot)
+        return spark.read.schema(self.schema).parquet(snapshot)
+
+
+def _first_copies(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("h1", "h2").agg(F.min(F.struct("seq", "arrived_at")).alias("first")).select("h1", "h2", "first.*")
+
+
+class Ledger:
+    """Content keys of all lines seen in earlier batches (valid or not), with their first-numbered copy."""
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/") + "/seen"
+        self.seen = BatchTable(root.rstrip("/") + "/seen", "h1 bigint, h2 bigint, seq bigint, arrived_at timestamp", _first_copies)
 
     def split(self, parsed: DataFrame, batch_id: int) -> DataFrame:
         """Flag ``repeat`` on lines seen before (earlier batch or smaller seq
-        within this batch), then record this batch's first copies. A copy that arrives
-        later but was numbered first has the number it ``supersedes``."""
-        spark = parsed.sparkSession
-        earlier = read_batches(spark, self.root, self.SCHEMA, before=batch_id).select(
-            F.struct("h1", "h2").alias("key"), "seq").groupBy("key").agg(F.min("seq").alias("old"))
+        within this batch). A copy that arrives later but was numbered first
+        holds the copy that it ``supersedes``.
+
+        Earlier keys are first cut down to those of the batch, which are few enough to
+        send to them, so the ledger itself isn't shuffled.
+        """
         first = parsed.groupBy("key").agg(F.min("seq").alias("first_seq"))
-        flagged = parsed.join(first, "key").join(earlier, "key", "left")
-        flagged = flagged.withColumn("repeat", F.col("old").isNotNull() | (F.col("seq") != F.col("first_seq")))
-        flagged = flagged.withColumn("supersedes", F.when((F.col("seq") == F.col("first_seq")) & (F.col("seq") < F.col("old")), F.col("old")))
-        fresh = flagged.where(~F.col("repeat") | F.col("supersedes").isNotNull()).select(F.col("key.h1"), F.col("key.h2"), "seq")
-        fresh.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
-        return flagged.drop("old", "first_seq")
+        seen = self.seen.before(parsed.sparkSession, batch_id).select(F.struct("h1", "h2").alias("key"), F.struct("seq", "arrived_at").alias("copy"))
+        old = seen.join(first.select("key"), "key", "left_semi").groupBy("key").agg(F.min("copy").alias("old"))
+        flagged = parsed.join(first, "key").join(old, "key", "left")
+        is_first = F.col("seq") == F.col("first_seq")
+        return flagged.withColumns({
+            "repeat": F.col("old").isNotNull() | ~is_first,
+            "supersedes": F.when(is_first & (F.col("seq") < F.col("old.seq")), F.col("old"))}).drop("old", "first_seq")
+
+    def record(self, flagged: DataFrame, batch_id: int) -> None:
+        """Remember the batch's first copies."""
+        fresh = flagged.where(~F.col("repeat") | F.col("supersedes").isNotNull())
+        self.seen.write(fresh.select("key.h1", "key.h2", "seq", "arrived_at"), batch_id)
+
+
+def run_lines(stream: DataFrame, root: str, handler: Callable[[DataFrame, int], None]) -> None:
+    """Run ``handler(lines, batch_id)`` over the parsed lines of each batch, repeats flagged."""
+    ledger = Ledger(root)
+
+    def handle(batch: DataFrame, batch_id: int):
+        lines = ledger.split(fd.with_parsed(batch), batch_id).persist()
+        ledger.record(lines, batch_id)
+        handler(lines, batch_id)
+        lines.unpersist()
+
+    run_batches(stream, f"{root}/checkpoint", handle)
+
+
+#: Lines that are the first of their text and hold a review.
+NEW_REVIEW = "not repeat and reason is null"
 
 
 STORE_SCHEMA = ("seq bigint, arrived_at timestamp, asin string, reviewerID string, verified boolean, "
@@ -109,19 +168,16 @@ def ingest_stream(stream: DataFrame, root: str) -> DataFrame:
     redeliveries are dropped, each new review is appended exactly once. Of all copies
     of a line the one with the smallest seq counts, also if it arrives last."""
     spark = stream.sparkSession
-    ledger = Ledger(root)
 
-    def handle(batch: DataFrame, batch_id: int):
-        parsed = ledger.split(fd.with_parsed(batch), batch_id).cache()
-        fd.rejects(parsed).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-        rows = parsed.where((~F.col("repeat") | F.col("supersedes").isNotNull()) & F.col("reason").isNull())
-        parsed.where("supersedes is not null").select(F.col("supersedes").alias("seq")).write.mode("overwrite").parquet(
+    def handle(lines: DataFrame, batch_id: int):
+        fd.rejects(lines).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+        rows = lines.where((~F.col("repeat") | F.col("supersedes").isNotNull()) & F.col("reason").isNull())
+        lines.where("supersedes is not null").select("supersedes.seq").write.mode("overwrite").parquet(
             f"{root}/superseded/batch={batch_id}")
         rows.select(*fd.FEED_REVIEW_COLUMNS, "votes").write.mode("overwrite").parquet(
             f"{root}/rows/batch={batch_id}")
-        parsed.unpersist()
 
-    run_batches(stream, f"{root}/checkpoint", handle)
+    run_lines(stream, root, handle)
     superseded = read_batches(spark, f"{root}/superseded", "seq bigint")
     return read_batches(spark, f"{root}/rows", STORE_SCHEMA).join(superseded, "seq", "left_anti")
 
@@ -138,18 +194,16 @@ def daily_product_reviews(stream: DataFrame, root: str) -> DataFrame:
     sums the partials, so a late review adds to its day whenever it arrives.
     """
     spark = stream.sparkSession
-    ledger = Ledger(root)
     schema = "asin string, review_date date, reviews bigint, verified_reviews bigint, votes double"
 
-    def handle(batch: DataFrame, batch_id: int):
-        parsed = ledger.split(fd.with_parsed(batch), batch_id)
-        rows = parsed.where(~F.col("repeat") & F.col("reason").isNull() & F.col("unixReviewTime").isNotNull())
+    def handle(lines: DataFrame, batch_id: int):
+        rows = lines.where(NEW_REVIEW).where("unixReviewTime is not null")
         part = rows.groupBy("asin", _utc_day(F.col("unixReviewTime")).alias("review_date")).agg(
             F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("verified")).alias("verified_reviews"),
             F.sum("votes").alias("votes"))
         part.write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}")
 
-    run_batches(stream, f"{root}/checkpoint", handle)
+    run_lines(stream, root, handle)
     parts = read_batches(spark, f"{root}/partials", schema)
     return parts.groupBy("asin", "review_date").agg(
         F.sum("reviews").cast("long").alias("reviews"),
@@ -159,30 +213,38 @@ def daily_product_reviews(stream: DataFrame, root: str) -> DataFrame:
 
 def arrival_lag(stream: DataFrame, root: str) -> DataFrame:
     """Per arrival day: delivered, repeated, invalid and late lines and the
-    largest arrival lag in whole days."""
+    largest arrival lag in whole days.
+
+    If a copy arrives that was numbered before the first one so far, that one turns into a
+    repeat: its batch's counts stay, and the new batch subtracts it from its day. Counts are
+    kept by lag for this reason, as a largest lag can't be taken back.
+    """
     spark = stream.sparkSession
-    ledger = Ledger(root)
-    schema = ("arrival_date date, lines bigint, repeats bigint, invalid bigint, late bigint, "
-              "max_lag_days bigint")
+    schema = "arrival_date date, lag_days bigint, lines bigint, firsts bigint, invalid bigint, late bigint, usable bigint"
 
-    def handle(batch: DataFrame, batch_id: int):
-        parsed = ledger.split(fd.with_parsed(batch), batch_id)
-        secs = F.unix_timestamp("arrived_at")
-        ok = ~F.col("repeat") & F.col("reason").isNull()
-        lag = F.when(ok & F.col("unixReviewTime").isNotNull(),
-                     F.floor((secs - F.col("unixReviewTime")) / 86400))
-        part = parsed.groupBy(_utc_day(F.unix_seconds("arrived_at")).alias("arrival_date")).agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if(F.col("repeat")).alias("repeats"),
-            F.count_if(~F.col("repeat") & F.col("reason").isNotNull()).alias("invalid"),
-            F.count_if(ok & (secs - F.col("unixReviewTime") > 86400)).alias("late"),
-            F.max(lag).cast("long").alias("max_lag_days"))
-        part.write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}")
+    def handle(lines: DataFrame, batch_id: int):
+        first = (~F.col("repeat") | F.col("supersedes").isNotNull()).cast("int")
+        taken_back = lines.where("supersedes is not null").select(
+            F.col("supersedes.arrived_at").alias("arrived_at"), "reason", "unixReviewTime", F.lit(0).alias("line"), F.lit(-1).alias("first"))
+        counted = lines.select("arrived_at", "reason", "unixReviewTime", F.lit(1).alias("line"), first.alias("first")).unionByName(taken_back)
+        valid = F.col("reason").isNull()
+        lag = F.unix_seconds("arrived_at") - F.col("unixReviewTime")
 
-    run_batches(stream, f"{root}/checkpoint", handle)
-    parts = read_batches(spark, f"{root}/partials", schema)
-    return parts.groupBy("arrival_date").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("lines", "repeats", "invalid", "late")],
-        F.max("max_lag_days").alias("max_lag_days"))
+        def firsts(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("first"))), F.lit(0))
+
+        counted.groupBy(_utc_day(F.unix_seconds("arrived_at")).alias("arrival_date"),
+                        F.when(valid, F.floor(lag / 86400)).alias("lag_days")).agg(
+            F.sum("line").alias("lines"), F.sum("first").alias("firsts"), firsts(~valid).alias("invalid"),
+            firsts(valid & (lag > 86400)).alias("late"), firsts(valid & lag.isNotNull()).alias("usable"),
+        ).write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}")
+
+    run_lines(stream, root, handle)
+    sums = ("lines", "firsts", "invalid", "late", "usable")
+    by_lag = read_batches(spark, f"{root}/partials", schema).groupBy("arrival_date", "lag_days").agg(*[F.sum(c).alias(c) for c in sums])
+    return by_lag.groupBy("arrival_date").agg(
+        F.sum("lines").alias("lines"), (F.sum("lines") - F.sum("firsts")).alias("repeats"), F.sum("invalid").alias("invalid"),
+        F.sum("late").alias("late"), F.max(F.when(F.col("usable") > 0, F.col("lag_days"))).alias("max_lag_days"))
 
 
 STAT_SCHEMA = ("asin string, review_rows bigint, review_count bigint, verified_count bigint, "
@@ -210,15 +272,12 @@ def upsert_stats(reviews: DataFrame, stream: DataFrame, root: str) -> DataFrame:
     base = f"{root}/base"
     if not path_exists(spark, f"{base}/_SUCCESS"):
         _partial_stats(reviews, tx.parse_votes("vote")).write.mode("overwrite").parquet(base)
-    ledger = Ledger(root)
 
-    def handle(batch: DataFrame, batch_id: int):
-        parsed = ledger.split(fd.with_parsed(batch), batch_id)
-        rows = parsed.where(~F.col("repeat") & F.col("reason").isNull())
-        _partial_stats(rows, F.col("votes")).write.mode("overwrite").parquet(
+    def handle(lines: DataFrame, batch_id: int):
+        _partial_stats(lines.where(NEW_REVIEW), F.col("votes")).write.mode("overwrite").parquet(
             f"{root}/delta/batch={batch_id}")
 
-    run_batches(stream, f"{root}/checkpoint", handle)
+    run_lines(stream, root, handle)
     parts = spark.read.schema(STAT_SCHEMA).parquet(base).unionByName(
         read_batches(spark, f"{root}/delta", STAT_SCHEMA))
     return merged_stats(parts)
@@ -228,28 +287,30 @@ def score_stream(reviews: DataFrame, products: DataFrame, stream: DataFrame, roo
                  model) -> DataFrame:
     """Rescore the unlabelled products each batch mentions with the saved model,
     from their stored reviews plus every feed review so far; the latest
-    prediction per product wins."""
+    prediction per product wins.
+
+    The stored reviews are read once, for each product's sums and counts. Batches
+    add their own to those, so a batch costs as much as its lines and one row per product.
+    """
     spark = reviews.sparkSession
-    ledger = Ledger(root)
     unlabelled = products.where(F.col("awesomeness").isNull()).select("asin")
-    review_cols = ["asin", "reviewerID", "verified", "vote", "reviewText", "summary"]
-
-    def handle(batch: DataFrame, batch_id: int):
-        parsed = ledger.split(fd.with_parsed(batch), batch_id)
-        rows = parsed.where(~F.col("repeat") & F.col("reason").isNull())
-        rows.select(*fd.FEED_REVIEW_COLUMNS, "votes").write.mode("overwrite").parquet(
-            f"{root}/rows/batch={batch_id}")
-        feed_rows = read_batches(spark, f"{root}/rows", STORE_SCHEMA, before=batch_id + 1)
-        touched = rows.select("asin").distinct().join(unlabelled, "asin")
-        feed_mine = feed_rows.join(touched, "asin", "left_semi")
-        stored = reviews.select(*review_cols).join(touched, "asin", "left_semi")
-        combined = stored.unionByName(feed_mine.select(*review_cols))
-        pred = model.transform(product_statistics(combined, SEVEN)).select("asin", F.col("prediction").cast("int").alias("prediction"))
-        counts = feed_mine.groupBy("asin").agg(F.count(F.lit(1)).alias("feed_reviews"))
-        pred.join(counts, "asin").withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{root}/predictions/batch={batch_id}")
-
-    run_batches(stream, f"{root}/checkpoint", handle)
+    base = f"{root}/stored"
+    if not path_exists(spark, f"{base}/_SUCCESS"):
+        ps.partial_statistics(reviews, tx.parse_votes("vote")).join(unlabelled, "asin", "left_semi").write.mode("overwrite").parquet(base)
+    added = BatchTable(f"{root}/added", ps.SCHEMA, ps.merged)
+
+    def handle(lines: DataFrame, batch_id: int):
+        rows = lines.where(NEW_REVIEW).join(unlabelled, "asin", "left_semi")
+        new = added.write(ps.partial_statistics(rows, F.col("votes")), batch_id)
+        session, touched = lines.sparkSession, new.select("asin")
+        feed = ps.merged(added.before(session, batch_id).join(touched, "asin", "left_semi").unionByName(new))
+        stored = session.read.schema(ps.SCHEMA).parquet(base).join(touched, "asin", "left_semi")
+        known = ps.merged(stored.unionByName(feed)).select("asin", *ps.statistics())
+        pred = model.transform(known).select("asin", F.col("prediction").cast("int").alias("prediction"))
+        pred.join(feed.select("asin", F.col("rows").alias("feed_reviews")), "asin").withColumn("batch", F.lit(batch_id)).write.mode(
+            "overwrite").parquet(f"{root}/predictions/batch={batch_id}")
+
+    run_lines(stream, root, handle)
     preds = read_batches(spark, f"{root}/predictions",
                          "asin string, prediction int, feed_reviews bigint, batch int")
     latest = preds.groupBy("asin").agg(F.max(F.struct("batch", "feed_reviews", "prediction")).alias("l"))

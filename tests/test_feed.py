@@ -97,18 +97,106 @@ def test_merge_rerun_inserts_nothing(spark, sf0001, tmp_path):
     assert a == b and a >= n
 
 
+def _landing(spark, tables, folder, parts=3):
+    """The feed cut into several files, the later-numbered lines of each text often first."""
+    feed = tb.review_feed(spark, tables)
+    for part in range(parts):
+        feed.where(F.pmod(F.xxhash64("seq"), F.lit(parts)) == part).coalesce(1).write.parquet(f"{folder}/part={part}")
+    return sf.feed_stream(spark, f"{folder}/*")
+
+
+def _reviews_by_text(spark, folder):
+    """Trimmed texts with the row that has the smallest seq."""
+    first = {}
+    for r in sorted(tb.review_feed(spark, folder).collect(), key=lambda r: r["seq"]):
+        first.setdefault(r["line"].strip(PY_WS), r)
+    return first
+
+
+def _seconds(value):
+    if isinstance(value, bool) or not isinstance(value, (int, str)):
+        return None
+    return int(value) if isinstance(value, int) or value.isdigit() else None
+
+
+def test_arrival_lag_is_right_in_any_order_of_delivery(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(sf.BatchTable, "SNAPSHOT_BATCHES", 2)
+    first = _reviews_by_text(spark, sf001)
+    want = {}
+    for r in tb.review_feed(spark, sf001).withColumn("at", F.unix_seconds("arrived_at")).collect():
+        day = want.setdefault(r["at"] // 86400, [0, 0, 0, 0, None])
+        day[0] += 1
+        text = r["line"].strip(PY_WS)
+        if first[text]["seq"] != r["seq"]:
+            day[1] += 1
+        elif _reason(text):
+            day[2] += 1
+        else:
+            time = _seconds(json.loads(text).get("unixReviewTime"))
+            if time is not None:
+                day[3] += r["at"] - time > 86400
+                day[4] = max((r["at"] - time) // 86400, day[4] if day[4] is not None else -10**9)
+    got = sf.arrival_lag(_landing(spark, sf001, str(tmp_path / "in"), 5), str(tmp_path / "out"))
+    assert {r[0]: list(r)[1:] for r in got.withColumn("arrival_date", F.unix_date("arrival_date")).collect()} == want
+
+
+def test_daily_reviews_equal_a_plain_count(spark, sf001, tmp_path):
+    want = {}
+    for text in _reviews_by_text(spark, sf001):
+        review = None if _reason(text) else json.loads(text)
+        time = review and _seconds(review.get("unixReviewTime"))
+        if time is not None and review:
+            day = want.setdefault((review["asin"].strip(PY_WS).lower(), time // 86400), [0, 0])
+            day[0] += 1
+            day[1] += review.get("verified") is True
+    got = sf.daily_product_reviews(_landing(spark, sf001, str(tmp_path / "in")), str(tmp_path / "out"))
+    assert {(r[0], r[1]): list(r)[2:4] for r in got.withColumn("review_date", F.unix_date("review_date")).collect()} == want
+
+
+def test_stream_scores_equal_scoring_all_rows_at_once(spark, sf001, tmp_path, monkeypatch):
+    from pyspark.ml import PipelineModel
+    from reviewlens.functions.aggregates import SEVEN
+    from reviewlens.operators.stats import product_statistics
+    from reviewlens.plans import models
+    monkeypatch.setattr(sf.BatchTable, "SNAPSHOT_BATCHES", 2)
+    models.fit_product_classifier(spark, sf001, str(tmp_path / "model"))
+    model = PipelineModel.load(str(tmp_path / "model"))
+    reviews, products = tb.reviews(spark, sf001), tb.products(spark, sf001)
+    got = sf.score_stream(reviews, products, _landing(spark, sf001, str(tmp_path / "in"), 4), str(tmp_path / "out"), model)
+    feed = fd.first_deliveries(fd.with_parsed(tb.review_feed(spark, sf001)))
+    feed = feed.join(products.where("awesomeness is null"), "asin", "left_semi")
+    columns = ["asin", "reviewerID", "verified", "vote", "reviewText", "summary"]
+    union = reviews.join(feed, "asin", "left_semi").select(columns).unionByName(feed.select(columns))
+    want = model.transform(product_statistics(union, SEVEN)).join(feed.groupBy("asin").count(), "asin")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.selectExpr("asin", "count", "int(prediction)").collect()))
+
+
 def test_upsert_equals_stats_over_union(spark, sf0001, tmp_path):
-    got = {r["asin"]: tuple(r)[1:] for r in P.upsert_product_stats(spark, sf0001, str(tmp_path / "u")).collect()}
-    feed_rows = P.ingest_review_feed(spark, sf0001, str(tmp_path / "i"))
-    parsed = fd.with_parsed(tb.review_feed(spark, sf0001))
-    feed_votes = fd.first_deliveries(parsed).select("asin", "reviewerID", "verified", "unixReviewTime",
-                                                    F.col("votes"))
-    from reviewlens.functions import text as tx
-    stored = tb.reviews(spark, sf0001).select("asin", "reviewerID", "verified", "unixReviewTime",
-                                              tx.parse_votes("vote").alias("votes"))
-    union = stored.unionByName(feed_votes)
-    want = {r["asin"]: tuple(r)[1:] for r in sf.merged_stats(sf._partial_stats(union, F.col("votes"))).collect()}
-    assert feed_rows.count() > 0
+    def votes(value):
+        if isinstance(value, str):
+            try:
+                return float(value.replace(",", ""))
+            except ValueError:
+                return 0.0
+        return float(value or 0)
+
+    rows = [r.asDict() for r in tb.reviews(spark, sf0001).collect()]
+    stored = len(rows)
+    for text in _reviews_by_text(spark, sf0001):
+        if not _reason(text):
+            r = json.loads(text)
+            rows.append({**r, "asin": r["asin"].strip(PY_WS).lower(), "unixReviewTime": _seconds(r.get("unixReviewTime"))})
+    want = {}
+    for r in rows:
+        s = want.setdefault(r["asin"], [0, 0, 0, 0.0, None])
+        counted = r.get("reviewerID") is not None
+        s[0] += 1
+        s[1] += counted
+        s[2] += counted and r.get("verified") is True
+        s[3] += votes(r.get("vote"))
+        s[4] = max((t for t in (s[4], r["unixReviewTime"]) if t is not None), default=None)
+    got = {r["asin"]: list(r)[1:] for r in P.upsert_product_stats(spark, sf0001, str(tmp_path / "u")).collect()}
+    assert len(rows) > stored
     assert got == want
 
 

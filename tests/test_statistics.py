@@ -29,6 +29,8 @@ CASES = [
     ("binary_metrics", S.BINARY_METRICS_SQL),
     ("roc_auc", S.ROC_AUC_SQL),
     ("stratified_folds", S.STRATIFIED_FOLDS_SQL),
+    ("product_stats_history", S.PRODUCT_STATS_HISTORY_SQL),
+    ("feature_drift_report", S.FEATURE_DRIFT_REPORT_SQL),
 ]
 
 
@@ -91,3 +93,24 @@ def test_chi2_ranks(spark, sf001):
     assert [r["rank"] for r in rows] == list(range(1, 10))
     scores = [r["score"] for r in rows]
     assert scores == sorted(scores, reverse=True)
+
+
+def test_later_reviews_leave_earlier_months_alone(spark, sf001):
+    from reviewlens.operators.partial_stats import statistics_history
+    from reviewlens.sources import tables as tb
+    reviews = tb.reviews(spark, sf001)
+    cut = "2016-01-01"
+    whole = statistics_history(reviews).where(F.col("month") < cut).collect()
+    early = statistics_history(reviews.where(F.timestamp_seconds("unixReviewTime") < cut).repartition(7)).collect()
+    assert early and sorted(whole) == sorted(early)
+
+
+def test_drift_of_shifted_equal_and_missing_groups(spark):
+    from reviewlens.operators.drift import feature_drift
+    rows = spark.createDataFrame([(i % 2 == 0, float(i % 2), 5) for i in range(40)], "labelled boolean, moved double, same int")
+    got = {r["feature"]: r for r in feature_drift(rows, ["same", "moved"]).collect()}
+    assert (got["moved"]["distance"], got["same"]["distance"]) == (1.0, 0.0)
+    assert tuple(got["moved"])[1:5] == (20, 20, 0.0, 1.0)
+    alone = feature_drift(rows.where("labelled"), ["moved"]).first()
+    assert tuple(alone) == ("moved", 20, 0, 0.0, None, None)
+    assert tuple(feature_drift(rows.where("false"), ["moved"]).first()) == ("moved", 0, 0, None, None, None)

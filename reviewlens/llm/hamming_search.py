@@ -14,11 +14,12 @@ show how far codes of neighbours are apart.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.vectors import matrix, of_common_length
+from reviewlens.llm.vectors import matrix, smallest_hashes, usable
 
 BITS, SUBSTRINGS = 128, 16
 #: Rows on which the rotations are learned, and queries by which the radius is set.
@@ -99,9 +100,8 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _calibrate(rows: DataFrame, queries: DataFrame, rotations: np.ndarray, longest: float, k: int) -> int:
+def _calibrate(rows: DataFrame, some: pd.DataFrame, rotations: np.ndarray, longest: float, k: int) -> int:
     """The radius that reaches enough of the true neighbours of a few queries among all rows."""
-    some = queries.orderBy(F.xxhash64("id")).limit(RADIUS_QUERIES).toPandas()
     if not len(some):
         return 0
     wanted = np.stack(some["vector"]).astype(float)
@@ -128,19 +128,23 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, key: str = "vec
     """The ``k`` rows with the largest inner product for each query row: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``is_query`` marks the queries; every other row is a candidate. Ties go to
-    the smaller id. Vectors that are null, zero, of an unusual length or hold
-    null or non-finite entries take no part. Rows with equal keys count as the same row.
+    the smaller id. Vectors that are null, zero or hold null or non-finite entries
+    take no part; what a shorter vector lacks counts as zeros. Rows with equal keys count as the same row.
     """
-    rows = of_common_length(vectors, key, vector).dropDuplicates(["id"])
-    queries = of_common_length(vectors.where(is_query), key, vector).dropDuplicates(["id"])
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asked")).where(
+        F.col("id").isNotNull() & usable("vector")).dropDuplicates(["id"])
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-    size = rows.agg(F.count("*").alias("n"), F.max(length).alias("longest")).first()
+    size = rows.agg(F.count("*").alias("n"), F.count_if("asked").alias("asked"), F.max(length).alias("longest"),
+                    F.max(F.size("vector")).alias("entries")).first()
+    zeros = F.array_repeat(F.lit(0).cast(rows.schema["vector"].dataType.elementType), F.lit(size["entries"] or 0) - F.size("vector"))
+    rows = rows.withColumn("vector", F.concat("vector", zeros))
+    rows, queries = rows.drop("asked"), rows.where("asked").drop("asked")
     longest, row_blocks = size["longest"] or 0.0, size["n"] // ROW_BLOCK + 1
-    query_blocks = queries.count() // QUERY_BLOCK + 1
-    sample = rows.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
+    query_blocks = size["asked"] // QUERY_BLOCK + 1
+    sample = smallest_hashes(rows, SAMPLE_ROWS, size["n"]).toPandas()["vector"]
     sample = lengthen(np.stack(sample).astype(float), longest) if len(sample) else np.zeros((0, 2))
     rotations = learn_rotations(sample)
-    radius = _calibrate(rows, queries, rotations, longest, k)
+    radius = _calibrate(rows, smallest_hashes(queries, RADIUS_QUERIES, size["asked"]).toPandas(), rotations, longest, k)
 
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]

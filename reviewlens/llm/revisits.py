@@ -64,7 +64,7 @@ def latest_before(events: DataFrame, period: int = PERIOD) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Resolve every revisit in ``captures``.
 
-    ``captures`` has ``record_id`` (unique), ``url``, ``captured_at`` (timestamp),
+    ``captures`` has ``record_id`` (one per capture), ``url``, ``captured_at`` (timestamp),
     ``status`` (200 for a full response, 304 for a revisit; others are no source and
     aren't resolved), ``headers`` (map) and ``payload``. Returns a row per revisit:
     ``record_id``, ``url``, ``captured_at``, ``source_id``, ``outcome``, ``headers``
@@ -76,15 +76,18 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     * ``missing``: there is no earlier full response, or address or time is null.
 
     Without a source taken, ``payload`` is null and ``headers`` are the revisit's own.
+    A response of the revisit's very time isn't earlier; of responses of one time the largest
+    ``record_id`` counts. A capture that is stored repeatedly counts once.
     """
     known = captures.where(F.col("url").isNotNull() & F.col("captured_at").isNotNull() & F.col("status").isin(200, 304))
     events = known.select(F.col("record_id").alias("id"), canonical_url("url").alias("address"),
                           F.col("captured_at").alias("at"), (F.col("status") == 200).alias("full"))
-    sources = latest_before(events).select(F.col("id").alias("record_id"), F.col("source").alias("source_id"))
+    sources = latest_before(events).groupBy(F.col("id").alias("record_id")).agg(F.max("source").alias("source_id"))
     revisits = captures.where("status = 304").select(
-        "record_id", "url", "captured_at", _small_names(F.col("headers")).alias("own"))
+        "record_id", "url", "captured_at", _small_names(F.col("headers")).alias("own")).dropDuplicates(
+        ["record_id", "url", "captured_at"])
     responses = captures.where("status = 200").select(
-        F.col("record_id").alias("source_id"), _small_names(F.col("headers")).alias("stored"), "payload")
+        F.col("record_id").alias("source_id"), _small_names(F.col("headers")).alias("stored"), "payload").dropDuplicates(["source_id"])
     joined = revisits.join(sources, "record_id", "left").join(responses, "source_id", "left")
     tag, stored_tag = (F.regexp_replace(F.col(c)["etag"], "^W/", "") for c in ("own", "stored"))
     time, stored_time = F.col("own")["last-modified"], F.col("stored")["last-modified"]

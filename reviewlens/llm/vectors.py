@@ -24,9 +24,9 @@ def matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
-def of_common_length(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """``id`` and ``vector`` of the usable rows, without those of another length than most rows have."""
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).where(
-        F.col("id").isNotNull() & usable("vector"))
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (length["n"] if length else 0))
+def smallest_hashes(rows: DataFrame, n: int, total: int) -> DataFrame:
+    """The ``n`` rows whose ids have the smallest hashes. Only rows below a bound that some more than ``n`` of ``total`` reach are sorted."""
+    share = min(1.0, (2 * n + 100) / max(total, 1))
+    bound = min(int((2 * share - 1) * 2.0 ** 63), 2 ** 63 - 1)
+    place = F.xxhash64("id")
+    return rows.where(place <= F.lit(bound).cast("long")).orderBy(place).limit(n)

@@ -27,6 +27,14 @@ def test_latest_earlier_response(spark):
     assert found[3]["headers"] == {"etag": 'W/"1"', "content-type": "text/html", "server": "t"}
 
 
+def test_repeated_captures_count_once_and_equal_times_have_an_order(spark):
+    rows = [(1, "a.example", 0, 200, {}, "one"), (2, "a.example", 0, 200, {}, "two"), (3, "a.example", 5, 304, {}, None),
+            (4, "a.example", 5, 200, {}, "same time"), (None, "a.example", 9, 304, {}, None), (None, "b.example", 9, 304, {}, None)]
+    data = [(i, u, START + timedelta(hours=t), s, h, p, 1, "x") for i, u, t, s, h, p in rows * 2]
+    got = [(r.record_id, r.source_id, r.outcome, r.payload) for r in resolve_revisits(spark.createDataFrame(data, SCHEMA)).collect()]
+    assert sorted(got, key=repr) == [(3, 2, "unvalidated", "two"), (None, None, "missing", None), (None, None, "missing", None)]
+
+
 def test_empty_table(spark):
     assert resolved(spark, []) == {}
 

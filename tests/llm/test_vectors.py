@@ -53,6 +53,14 @@ def test_search_of_odd_rows(spark):
     assert got == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 7, -1.0)]
 
 
+def test_search_among_vectors_of_several_lengths(spark):
+    # Most queries are shorter than most rows.
+    rows = [(i, [1.0 + i, 2.0] if i % 20 == 0 else [float(i), 1.0, 3.0], 1, 9, 9) for i in range(61)] + [(80, [1.0, 1.0, 5.0, 2.0], 1, 9, 9)]
+    got = hamming_search.nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0, k=100).collect()
+    scores = {(a[0], b[0]): sum(x * y for x, y in zip(a[1], b[1])) for a in rows for b in rows if a[0] % 20 == 0 and a[0] != b[0]}
+    assert {(r.query_id, r.vec_id): r.score for r in got} == scores
+
+
 def test_embedding_links_equal_brute_force(spark, reached):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 24))

@@ -21,7 +21,8 @@ from reviewlens.session import checkpoint_root
 
 TABLES, DIRECTIONS, STEP = 24, 14, 3.0
 LEAST_COSINE = 0.93
-PARTS = 64
+#: Groups into which buckets are dealt: this many at least, and enough for so many bucket entries in each.
+PARTS, PART_ENTRIES = 64, 500_000
 #: Linked pairs after which a task merges what they join, to free their memory.
 HELD_PAIRS = 2_000_000
 
@@ -124,7 +125,7 @@ def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE, key: str =
              pa.array(texts, pa.binary()).take(pa.array(row))],
             names=["bucket", "id", "weight", "place", "codes", "vector"])
 
-    parts = max(PARTS, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(PARTS, vectors.count() * TABLES // PART_ENTRIES, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     found = (classes.select("id", "weight", F.xxhash64("label").alias("salt"), "vector")
              .mapInArrow(deal, "bucket long, id long, weight long, place long, codes binary, vector binary")
              .groupBy(F.pmod("bucket", F.lit(parts)).alias("part"), F.octet_length("vector").alias("size"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import grams
 from reviewlens.llm.components import components
+from reviewlens.llm.sums import added_in_steps
 from reviewlens.llm.words import mix, word_codes
 
 #: Slots in which n-grams are counted for the order. The table has this size for any corpus.
@@ -85,12 +86,12 @@ def commonness(docs: DataFrame, words: int, text: str = "text") -> np.ndarray:
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(COUNT_SLOTS // COUNT_PARTS)
         for x in table.column("sums"):
-            total += np.frombuffer(x.as_py(), "<u2")
+            total += np.frombuffer(x.as_py())
         scaled = np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8)
         return pa.table({"part": table.column("part")[:1], "sums": [scaled.tobytes()]})
 
     out = np.zeros((COUNT_PARTS, COUNT_SLOTS // COUNT_PARTS), np.uint8)
-    for r in (docs.select(F.col(text)).mapInArrow(run, "part int, sums binary")
+    for r in (added_in_steps(docs.select(F.col(text)).mapInArrow(run, "part int, sums binary"), "<u2")
               .groupBy("part").applyInArrow(add, "part int, sums binary").collect()):
         out[r["part"]] = np.frombuffer(r["sums"], np.uint8)
     return out.ravel()

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.sums import added_in_steps
 from reviewlens.llm.words import word_codes
 
 SLOTS, WIDTH, INDEX_ENTRIES = 1 << 14, 32, 2
@@ -61,10 +62,10 @@ def context_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
             [pa.array(range(64), pa.int32()), pa.array([r.tobytes() for r in rows])], names=["part", "sums"])
 
     def add(table: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(x.as_py(), np.float32).astype(float) for x in table.column("sums"))
+        sums = sum(np.frombuffer(x.as_py()) for x in table.column("sums"))
         return pa.table({"part": table.column("part")[:1], "sums": [sums.astype(np.float32).tobytes()]})
 
-    parts = (docs.select(F.col(text)).mapInArrow(run, "part int, sums binary")
+    parts = (added_in_steps(docs.select(F.col(text)).mapInArrow(run, "part int, sums binary"), "<f4")
              .groupBy("part").applyInArrow(add, "part int, sums binary").collect())
     out = np.zeros((64, SLOTS * WIDTH // 64), np.float32)
     for r in parts:

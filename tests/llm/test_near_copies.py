@@ -108,3 +108,11 @@ def test_loser_tree_merges_runs():
     merged = [runs[r][p] for r, p in zip(order, places)]
     assert merged == sorted(x for r in runs for x in r)
     assert shared[1:] == [next((k for k in range(4) if a[k] != b[k]), 4) for a, b in zip(merged, merged[1:])]
+
+
+def test_count_tables_of_many_tasks_add_up(spark, monkeypatch):
+    from reviewlens.llm import ngram_join, sums
+    texts = spark.createDataFrame([(f"w{i % 7} of w{i % 3} and w{i}",) for i in range(200)], "text string")
+    plain = ngram_join.commonness(texts.coalesce(1), 2)
+    monkeypatch.setattr(sums, "TASKS_TOGETHER", 3)
+    assert plain.any() and (ngram_join.commonness(texts.repartition(11), 2) == plain).all()

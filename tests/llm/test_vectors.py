@@ -61,7 +61,9 @@ def test_search_among_vectors_of_several_lengths(spark):
     assert {(r.query_id, r.vec_id): r.score for r in got} == scores
 
 
-def test_embedding_links_equal_brute_force(spark, reached):
+@pytest.mark.parametrize("entries", [embedding_dedup.PART_ENTRIES, 20])
+def test_embedding_links_equal_brute_force(spark, reached, monkeypatch, entries):
+    monkeypatch.setattr(embedding_dedup, "PART_ENTRIES", entries)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 24))
     data = [(centres[i % 12] + rng.normal(size=24) * rng.choice([0, 0.05, 0.2, 0.3])).astype(np.float32).tolist() for i in range(300)]

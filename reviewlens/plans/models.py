@@ -223,14 +223,14 @@ def _folded_train(m: fe.Matrices, k: int = 10) -> DataFrame:
 
 def cross_validate_classifier(spark: SparkSession, folder: str, k: int = 10,
                               out: str | None = None) -> DataFrame:
-    """Stratified k-fold validation of the 100-tree forest on raw statistics.
+    """Stratified k-fold validation of the product classifier, fitted on raw statistics.
     Per-fold metrics are written; the result is their mean and population
     deviation, rounded to 4 places."""
     m = _matrices(spark, folder, shift=None)
     data = _folded_train(m, k).cache()
 
     def fold_metrics(f):
-        model = md.random_forest(100).fit(data.where(F.col("fold") != f))
+        model = ForestClassifier().fit(data.where(F.col("fold") != f))
         pred = model.transform(data.where(F.col("fold") == f)).select("label", "prediction")
         return [(f, r["metric"], r["value"]) for r in ev.metrics_long(pred, "label").collect()]
 

@@ -15,6 +15,7 @@ from reviewlens.ml import evaluation as ev
 from reviewlens.ml import models as md
 from reviewlens.ml import neighbors as nb
 from reviewlens.ml import trees as tr
+from reviewlens.ml.forest import ForestClassifier
 from reviewlens.plans import models as M
 
 
@@ -242,3 +243,15 @@ def test_positions_are_distinct(spark):
     rows = spark.range(60_000).select(F.xxhash64("id").alias("key"), F.col("id").alias("extra"))
     got = with_position(rows, ["key"]).agg(F.countDistinct("position").alias("n"), F.max("position").alias("last")).first()
     assert (got["n"], got["last"]) == (60_000, 59_999)
+
+
+def test_validation_fits_the_product_classifier(spark, sf0001, monkeypatch):
+    fitted = []
+
+    def classifier(**settings):
+        fitted.append(settings)
+        return ForestClassifier(**settings)
+
+    monkeypatch.setattr(M, "ForestClassifier", classifier)
+    found = {r["metric"]: r["mean"] for r in M.cross_validate_classifier(spark, sf0001, k=2).collect()}
+    assert fitted == [{}, {}] and set(found) == {"f1", "accuracy", "precision", "recall"}

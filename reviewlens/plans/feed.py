@@ -82,8 +82,12 @@ def merge_feed_into_reviews(spark: SparkSession, folder: str, store: str | None
                             feed_rows)
 
 
+#: Bytes of feed files in one batch. Every batch has fixed costs, so their number must not follow the number of files.
+BATCH_BYTES = 256 << 20
+
+
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return sf.feed_stream(spark, tb.table_path(folder, "review_feed"))
+    return sf.feed_stream(spark, tb.table_path(folder, "review_feed"), bytes_per_trigger=BATCH_BYTES)
 
 
 def stream_ingest_review_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

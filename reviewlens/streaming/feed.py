@@ -24,9 +24,12 @@ from reviewlens.session import path_exists
 
 
 def feed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1,
-                glob: str | None = None) -> DataFrame:
+                glob: str | None = None, bytes_per_trigger: int | None = None) -> DataFrame:
     """The feed table (a Parquet folder, or a single Parquet file) read as a stream.
 
+    With ``bytes_per_trigger`` a batch takes as many files as fit in, and one at least, instead
+    of a fixed number. A backlog of many small files is then worked off in few batches.
+
     A file source watches a folder, so a single file is read by watching its
     folder with a glob on the file's name.
     """
@@ -35,7 +38,8 @@ def feed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1,
     fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hp) and fs.getFileStatus(hp).isFile():
         path, glob = hp.getParent().toString(), hp.getName()
-    reader = spark.readStream.schema(tb.FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    size = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(tb.FEED_SCHEMA).option(*size)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)

@@ -89,6 +89,21 @@ def test_the_first_numbered_copy_counts_even_if_it_arrives_last(spark, tmp_path)
         assert sorted(r["seq"] for r in got.collect()) == {"1": [7, 8], "2": [5, 8], "3": [2, 8]}[name]
 
 
+def test_a_backlog_of_small_files_is_worked_off_in_one_batch(spark, sf0001, tmp_path):
+    tb.review_feed(spark, sf0001).repartition(6).write.parquet(f"{tmp_path}/tables/review_feed.parquet")
+    got = P.stream_ingest_review_feed(spark, f"{tmp_path}/tables", f"{tmp_path}/stream")
+    assert sorted(got.collect()) == sorted(P.ingest_review_feed(spark, sf0001, f"{tmp_path}/batch").collect())
+    assert [b for b, _ in sf._batch_paths(spark, f"{tmp_path}/stream/rows")] == [0]
+
+
+def test_a_file_larger_than_a_batch_is_a_batch_of_its_own(spark, sf0001, tmp_path):
+    landing, root = f"{tmp_path}/landing", f"{tmp_path}/stream"
+    tb.review_feed(spark, sf0001).repartition(2).write.parquet(landing)
+    got = sf.ingest_stream(sf.feed_stream(spark, landing, bytes_per_trigger=1), root)
+    assert got.count() == P.ingest_review_feed(spark, sf0001, f"{tmp_path}/batch").count()
+    assert [b for b, _ in sf._batch_paths(spark, f"{root}/rows")] == [0, 1]
+
+
 def test_merge_rerun_inserts_nothing(spark, sf0001, tmp_path):
     store = str(tmp_path / "store")
     a = P.merge_feed_into_reviews(spark, sf0001, store).count()

@@ -1,6 +1,7 @@
 """Text jobs against reference SQL, plus properties of the sentiment jobs."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +128,13 @@ def test_join_path_equals_inline_path(spark, sf0001):
     c = sorted(to.processed_columns(reviews, res).collect())
     d = sorted(to.processed_columns(reviews, big).collect())
     assert c == d
+
+
+def test_one_count_gives_both_vocabularies(spark):
+    """Made-up reviews."""
+    rng = random.Random(3)
+    rows = [(i, f"P{i % 9}", " ".join(rng.choices(["good", "bad", "tea", "cup", "hot", "old"], k=rng.randint(0, 7)))) for i in range(200)]
+    reviews = spark.createDataFrame(rows, "row_id long, asin string, reviewText string")
+    products = spark.createDataFrame([(f"P{i}", i % 2) for i in range(8)], "asin string, awesomeness int")
+    want = tuple(vo.mine_vocabulary(reviews, products, ngrams=ngrams, k=4) for ngrams in ((1, 2), (1,)))
+    assert vo.mine_rounds(reviews, products, "reviewText", 4) == want and want[0].terms
